@@ -5,6 +5,12 @@ range partitioner splits even a single huge group over many tasks), each task nu
 rows through ``monotonically_increasing_id`` (partition id in the upper bits, row number in the
 lower 33 bits), and a per-partition count table - one row per partition, so bounded by the
 partition count - gives each partition its offset.
+
+The numbered rows are checkpointed (written once to the shared checkpoint folder) before
+they are counted and joined: the range partitioner samples with a per-run seed and adaptive
+execution may coalesce partitions differently per run, so two evaluations of the same sort
+need not agree on partition numbers. Reading one written copy makes the index exact and also
+keeps it stable when an executor is lost.
 """
 
 from __future__ import annotations
@@ -12,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 # Largest row count of a side that may be broadcast after counting it.
@@ -30,10 +38,10 @@ def global_index(df: DataFrame, order: list[Column | str], out: str = "idx") ->
 
     Ties in ``order`` get distinct, arbitrary positions, so pass a unique key as the last column.
     """
-    ordered = df.orderBy(*order)
+    checkpoint_root(df.sparkSession)
+    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = (
-        ordered.withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", 33))
+        numbered.withColumn("_part", F.shiftright("_mid", 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
