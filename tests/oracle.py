@@ -39,11 +39,11 @@ def _norm(v, digits: int):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple((k, _norm(x, digits)) for k, x in v.items())
+        return tuple(_norm(x, digits) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x, digits)) for k, x in v.asDict().items())
     if v is pd.NaT:
         return None
     try:
