@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -25,6 +26,8 @@ def _norm(v, digits: int):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, (np.floating, float)):
         f = float(v)
         if f == 0:
