@@ -12,3 +12,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Parquet gives column pruning and filter pushdown for free."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path for a file stream over table ``name``: its folder, or - when the table is one file - a
+    glob matching exactly that file (file stream sources list folders, not single files)."""
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
