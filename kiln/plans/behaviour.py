@@ -258,3 +258,25 @@ def customer_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_view_per_customer_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first view of each customer on each calendar day."""
     return first_views(read_table(spark, data_dir, "page_views"))
+
+
+def page_view_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Typed view table partitioned by view_date; rows whose acs_tm does not parse go to a quarantine
+    with a reason. Repeated rows stay (several views of a page in one minute are real)."""
+    from kiln.sources.ingest import ingest, split_valid
+
+    raw = read_table(spark, data_dir, "page_views")
+    d = times.minute_date("acs_tm")
+    reason = F.when(F.col("acs_tm").isNull(), F.lit("acs_tm is null")).when(d.isNull(), F.lit("acs_tm is not a real yyyy-MM-dd HH:mm time"))
+    valid, bad = split_valid(raw, reason)
+    clean = valid.select("cust_wid", "page_id", times.minute_timestamp("acs_tm").alias("view_ts"), d.alias("view_date"))
+    table, _, _ = ingest(spark, "page_views", data_dir, clean, bad, partition_by=["view_date"], out_root=out_root)
+    return table.select("cust_wid", "page_id", "view_ts", "view_date")
+
+
+def stratified_customer_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Five shuffled folds of labelled customers keeping each class's share (class = label != 0)."""
+    from kiln.operators.models import stratified_folds
+
+    labelled = read_table(spark, data_dir, "bank_customers").where(F.col("label").isNotNull())
+    return stratified_folds(labelled, "cust_wid", (F.col("label") != 0).cast("int"), k=k, seed=seed)

@@ -10,6 +10,7 @@ from kiln.plans import behaviour_sql as S
 from tests.oracle import assert_same, duck_connection
 
 CASES = [
+    (B.page_view_ingest, S.PAGE_VIEW_INGEST_SQL),
     (B.customer_view_features, S.CUSTOMER_VIEW_FEATURES_SQL),
     (B.customer_payment_features, S.CUSTOMER_PAYMENT_FEATURES_SQL),
     (B.view_gaps, S.VIEW_GAPS_SQL),
@@ -59,3 +60,29 @@ def test_skew_is_bias_corrected(spark):
     assert got["k"] == pytest.approx(2.210249, abs=1e-6)
     assert got["c"] == 0.0
     assert got["two"] is None
+
+
+def test_stratified_folds_balance_and_seed(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    folds = B.stratified_customer_folds(spark, mid_dir)
+    labels = B.read_table(spark, mid_dir, "bank_customers").where("label is not null").select(
+        "cust_wid", (F.col("label") != 0).cast("int").alias("cls"))
+    sizes = folds.join(labels, "cust_wid").groupBy("cls", "fold").count().groupBy("cls").agg(
+        (F.max("count") - F.min("count")).alias("spread"), F.countDistinct("fold").alias("n_folds")).collect()
+    assert all(r.spread <= 1 and r.n_folds == 5 for r in sizes)
+    assert folds.count() == labels.count()
+    same = B.stratified_customer_folds(spark, mid_dir)
+    assert folds.exceptAll(same).count() == 0
+    other = B.stratified_customer_folds(spark, mid_dir, seed=7)
+    assert folds.exceptAll(other).count() > 0
+
+
+def test_page_view_ingest_counts_add_up(spark, mid_dir):
+    from kiln.sources.ingest import dataset_tag
+    from kiln.session import output_dir
+
+    table = B.page_view_ingest(spark, mid_dir)
+    quarantine = spark.read.parquet(output_dir(spark, f"page_views/{dataset_tag(mid_dir)}") + "/quarantine")
+    assert table.count() + quarantine.count() == B.read_table(spark, mid_dir, "page_views").count()
+    assert quarantine.where("reason is null").count() == 0
