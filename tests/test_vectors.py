@@ -53,3 +53,30 @@ def test_mean_pool_counts_repeats_and_zero_fills(spark):
     got = {r.k: r.vec for r in TV.mean_pool(counts, "k", "tok", "n", vectors, 2).collect()}
     assert got["u"] == pytest.approx([0.75, 0.5])
     assert got["v"] == [0.0, 0.0]
+
+
+@pytest.mark.parametrize("word_limit", [5_000, 3])
+def test_factored_svd_matches_numpy(spark, monkeypatch, word_limit):
+    monkeypatch.setattr(TV, "FACTORED_MAX_WORDS", word_limit)
+    rng = np.random.default_rng(3)
+    n_docs, n_words, n_terms, k = 60, 12, 50, 5
+    a = (rng.random((n_docs, n_words)) < 0.3) * rng.random((n_docs, n_words))
+    a[7] = 0.0  # a document whose words all lack kept terms
+    b = (rng.random((n_words, n_terms)) < 0.2) * rng.random((n_words, n_terms))
+    x = a @ b
+    doc_words = spark.createDataFrame(
+        [(f"d{i:02d}", f"w{j:02d}", float(a[i, j])) for i in range(n_docs) for j in range(n_words) if a[i, j]],
+        "doc string, word string, a double",
+    )
+    word_terms = spark.createDataFrame(
+        [(f"w{j:02d}", f"t{t:02d}", float(b[j, t])) for j in range(n_words) for t in range(n_terms) if b[j, t]],
+        "word string, term string, b double",
+    )
+    all_docs = spark.createDataFrame([(f"d{i:02d}",) for i in range(n_docs)], "doc string")
+    out = TV.factored_svd_projection(doc_words, word_terms, "doc", k, all_docs=all_docs).orderBy("doc").collect()
+    got = np.array([r.svd for r in out])
+    _, _, vt = np.linalg.svd(x, full_matrices=False)
+    for j in range(k):
+        v = vt[j] * (1 if vt[j][np.argmax(np.abs(vt[j]))] >= 0 else -1)
+        assert np.abs(got[:, j] - x @ v).max() < 1e-6
+    assert got[7].tolist() == [0.0] * k
