@@ -80,3 +80,37 @@ def test_factored_svd_matches_numpy(spark, monkeypatch, word_limit):
         v = vt[j] * (1 if vt[j][np.argmax(np.abs(vt[j]))] >= 0 else -1)
         assert np.abs(got[:, j] - x @ v).max() < 1e-6
     assert got[7].tolist() == [0.0] * k
+
+
+def _cluster_sentences(spark, n=400, seed=5):
+    """Sentences drawn from two page groups that never share a sentence."""
+    rng = np.random.default_rng(seed)
+    rows = []
+    for i in range(n):
+        group = "a" if i % 2 else "b"
+        rows.append((i, [f"{group}{int(p)}" for p in rng.integers(0, 6, size=8)]))
+    return spark.createDataFrame(rows, "sid int, pages array<string>").repartition(4).orderBy("sid")
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_word_vectors_group_cooccurring_pages(spark, partitions):
+    sentences = _cluster_sentences(spark)
+    fit = lambda: {r.word: np.array(r.vector) for r in TV.fit_word_vectors(
+        sentences, "pages", dim=16, window=5, min_count=2, passes=5, seed=11, partitions=partitions).collect()}
+    vecs = fit()
+    assert len(vecs) == 12 and all(v.shape == (16,) for v in vecs.values())
+    unit = {w: v / np.linalg.norm(v) for w, v in vecs.items()}
+    same = [unit[x] @ unit[y] for x in unit for y in unit if x < y and x[0] == y[0]]
+    cross = [unit[x] @ unit[y] for x in unit for y in unit if x[0] != y[0]]
+    assert np.mean(same) > np.mean(cross) + 0.2
+    if partitions == 1:
+        again = fit()
+        assert all(np.array_equal(vecs[w], again[w]) for w in vecs)
+
+
+def test_training_partitions_follow_corpus_size(spark, monkeypatch):
+    sentences = _cluster_sentences(spark)
+    monkeypatch.setattr(TV, "TOKENS_PER_PARTITION", 1_000)
+    assert TV.training_partitions(sentences, "pages") == min(4, spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(TV, "TOKENS_PER_PARTITION", 10_000)
+    assert TV.training_partitions(sentences, "pages") == 1
