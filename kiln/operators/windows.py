@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import checkpoint_root
+
 
 def event_gaps(
     df: DataFrame, key: str, epoch: str, out: str = "gap", tiebreak: list | None = None, bucket_seconds: int = 3600
@@ -46,9 +48,38 @@ def group_stat(df: DataFrame, group: list[str], exprs: dict[str, Column]) -> Dat
     return df.join(stats, group, "left")
 
 
+def prefix_sums(df: DataFrame, group: list[str], order: list[str], values: list[str]) -> DataFrame:
+    """Add ``<value>_before`` for each value column: the sum of that column over the rows of the same
+    group that come earlier in ``order`` (ascending, nulls first). Rows must be unique in (group, order).
+
+    A range-partitioned sort on (group, order) spreads even a hot group over many partitions. Each
+    row gets its running sum inside its (group, partition) cell, and an offset - the group's totals in
+    earlier partitions - comes from a table with one row per (group, partition) cell.
+    """
+    checkpoint_root(df.sparkSession)
+    sorted_ = df.orderBy(*group, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    cell = [*group, "_part"]
+    local_w = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sorted_.select("*", *[F.coalesce(F.sum(v).over(local_w), F.lit(0)).alias(f"_{v}_local") for v in values])
+    totals = sorted_.groupBy(*cell).agg(*[F.sum(v).alias(f"_{v}_cell") for v in values])
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*cell, *[F.coalesce(F.sum(f"_{v}_cell").over(earlier), F.lit(0)).alias(f"_{v}_offset") for v in values])
+    lo, of = local.alias("_l"), offsets.alias("_o")
+    joined = lo.join(of, [F.col(f"_l.{c}").eqNullSafe(F.col(f"_o.{c}")) for c in cell])
+    return joined.select(*[F.col(f"_l.{c}") for c in df.columns],
+                         *[(F.col(f"_o._{v}_offset") + F.col(f"_l._{v}_local")).alias(f"{v}_before") for v in values])
+
+
 def average_rank(df: DataFrame, group: list[str], score: str, out: str) -> DataFrame:
-    """Ascending 1-based rank of ``score`` within ``group``; ties share their mean rank; null stays null."""
-    w = Window.partitionBy(*group).orderBy(F.col(score).asc_nulls_last())
-    wt = Window.partitionBy(*group, score)
-    r = F.rank().over(w) + (F.count(F.lit(1)).over(wt) - 1) / 2.0
-    return df.withColumn(out, F.when(F.col(score).isNotNull(), r.cast("double")))
+    """Ascending 1-based rank of ``score`` within ``group``; ties share their mean rank; null stays null.
+
+    Rows are counted per (group, score), ranks come from skew-safe prefix sums of those counts and
+    are joined back, so no task sorts a whole group.
+    """
+    counts = df.where(F.col(score).isNotNull()).groupBy(*group, score).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = prefix_sums(counts, group, [score], ["_c"]).select(
+        *group, score, (F.col("_c_before") + (F.col("_c") + 1) / 2.0).cast("double").alias(out)
+    )
+    left, right = df.alias("_d"), ranked.alias("_r")
+    cond = [F.col(f"_d.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in group] + [F.col(f"_d.{score}") == F.col(f"_r.{score}")]
+    return left.join(right, cond, "left").select(*[F.col(f"_d.{c}") for c in df.columns], F.col(f"_r.{out}"))
