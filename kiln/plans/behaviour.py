@@ -36,15 +36,17 @@ def parse_views(views: DataFrame, time_col: str = "acs_tm") -> DataFrame:
 def view_features(customers: DataFrame, views: DataFrame) -> DataFrame:
     """Fourteen browsing features per customer (customers without views get nulls).
 
-    Plan: one skew-safe gap pass, then three aggregates that all combine partially before
-    their shuffle - row statistics per customer, one row per (customer, page), one row per
-    (customer, day) - joined on the customer key and left-joined to the customer table.
+    Plan: one skew-safe gap pass feeding one per-customer aggregate (row statistics and the
+    distinct-page counts, which Spark expands and combines per (customer, page) before the
+    shuffle), plus a per-(customer, day) aggregate; both combine partially before their shuffle
+    and are joined on the customer key, then left-joined to the customer table.
     """
     v = parse_views(views.select("cust_wid", "page_id", "acs_tm"))
     g = event_gaps(v, "cust_wid", "epoch", out="gap", tiebreak=[F.col("page_id").asc_nulls_last()]).withColumn("day", F.dayofmonth("view_date"))
     gap1h = F.col("gap") > GAP_THRESHOLD_SECONDS
     late = F.col("day") > LATE_DAY
 
+    page = F.col("page_id")
     rows = g.groupBy("cust_wid").agg(
         F.count(F.lit(1)).alias("n_views"),
         null_if_zero(F.count_if(gap1h)).alias("gap1h_views"),
@@ -53,17 +55,9 @@ def view_features(customers: DataFrame, views: DataFrame) -> DataFrame:
         F.max("gap").alias("gap_max"),
         F.stddev_samp("gap").alias("gap_std"),
         corrected_skew("gap").alias("gap_skew"),
-    )
-    pages = (
-        g.where(F.col("page_id").isNotNull())
-        .groupBy("cust_wid", "page_id")
-        .agg(F.max(gap1h.cast("int")).alias("g1"), F.max(late.cast("int")).alias("lt"))
-        .groupBy("cust_wid")
-        .agg(
-            F.count(F.lit(1)).alias("n_pages"),
-            F.sum("g1").cast("bigint").alias("gap1h_pages_raw"),
-            F.sum("lt").cast("bigint").alias("late_pages_raw"),
-        )
+        F.count_distinct(page).alias("n_pages"),
+        F.count_distinct(F.when(gap1h, page)).alias("gap1h_pages_raw"),
+        F.count_distinct(F.when(late, page)).alias("late_pages_raw"),
     )
     days = (
         g.groupBy("cust_wid", "day").agg(F.count(F.lit(1)).alias("n"))
@@ -75,7 +69,7 @@ def view_features(customers: DataFrame, views: DataFrame) -> DataFrame:
             F.stddev_samp("n").alias("day_std"),
         )
     )
-    feats = rows.join(days, "cust_wid", "left").join(pages, "cust_wid", "left")
+    feats = rows.join(days, "cust_wid", "left")
     feats = feats.select(
         "cust_wid",
         "n_views",
