@@ -18,7 +18,7 @@ from kiln.operators.text_vectors import fit_word_vectors, mean_pool, term_counts
 from kiln.operators.windows import group_stat
 from kiln.sources.ingest import dataset_tag, write_table
 from kiln.sources.tables import read_table
-from kiln.session import output_dir
+from kiln.session import checkpoint_root, output_dir
 
 PAPER_COLUMNS = ["paper_id", "title", "abstract", "authors", "keywords", "venue", "year"]
 
@@ -117,15 +117,21 @@ def centroid_distance(pairs: DataFrame, weights: DataFrame, item: str = "paper_i
     (missing items count as zero vectors); dot products and norms are aggregates. Distance is
     1 - cosine, 0.5 when exactly one vector is zero and 0 when both are.
     """
-    p = pairs.select(group, item).withColumn("_pair", F.monotonically_increasing_id())
+    p = pairs.select(group, item)
     sizes = p.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    # the weights of paired items feed three aggregates below: keep only those and write them once
+    checkpoint_root(pairs.sparkSession)
+    weights = weights.join(p.select(item).distinct(), item, "left_semi").checkpoint(eager=True)
+    # every pair, repeats included, counts in its group's centroid
     pw = p.join(weights, item)
     centroid = pw.groupBy(group, "term").agg(F.sum("weight").alias("_s")).join(sizes, group) \
         .select(group, "term", (F.col("_s") / F.col("_n")).alias("c"))
     cnorm = centroid.groupBy(group).agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_cn"))
-    dots = pw.join(centroid, [group, "term"]).groupBy("_pair").agg(F.sum(F.col("weight") * F.col("c")).alias("_dot"))
-    vnorm = pw.groupBy("_pair").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_vn"))
-    out = p.join(vnorm, "_pair", "left").join(dots, "_pair", "left").join(cnorm, group, "left")
+    # the distance depends only on (group, item): compute it once per distinct pair, join it to every repeat
+    distinct_pw = p.distinct().join(weights, item)
+    dots = distinct_pw.join(centroid, [group, "term"]).groupBy(group, item).agg(F.sum(F.col("weight") * F.col("c")).alias("_dot"))
+    vnorm = weights.groupBy(item).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_vn"))
+    out = p.join(vnorm, item, "left").join(dots, [group, item], "left").join(cnorm, group, "left")
     vz = F.coalesce(F.col("_vn"), F.lit(0.0)) == 0
     cz = F.coalesce(F.col("_cn"), F.lit(0.0)) == 0
     dist = (
