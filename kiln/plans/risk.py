@@ -70,12 +70,15 @@ def category_domain(df: DataFrame, col: str, limit: int = MAX_CATEGORY_DOMAIN) -
 def category_counts(events: DataFrame, key: str, col: str) -> DataFrame:
     """Rows per (key, category) over the whole category domain, 0 where the key never used it.
 
-    Counts are a two-key aggregate; the zero fill pairs each key that has events with the
-    size-checked domain through a broadcast.
+    Counts are a two-key aggregate; the zero fill gives each key that has events one row per value
+    of the size-checked domain (a literal array exploded per key), then joins the counts.
     """
     counts = events.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("n_txn"))
     keys = events.select(key).distinct()
-    grid = keys.crossJoin(F.broadcast(category_domain(events, col)))
+    dtype = events.schema[col].dataType
+    values = [r[0] for r in category_domain(events, col).orderBy(col).collect()]  # at most MAX_CATEGORY_DOMAIN
+    domain = F.array(*[F.lit(v).cast(dtype) for v in values]) if values else F.array().cast(f"array<{dtype.simpleString()}>")
+    grid = keys.select(key, F.explode(domain).alias(col))
     return grid.join(counts, [key, col], "left").select(
         key, col, F.coalesce("n_txn", F.lit(0).cast("bigint")).alias("n_txn")
     )
