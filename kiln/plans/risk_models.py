@@ -10,6 +10,7 @@ from kiln.operators.metrics import best_threshold, roc_auc
 from kiln.operators.models import cross_validate, feature_vector, gbt, score_saved, stratified_folds
 from kiln.plans.risk import risk_feature_table
 from kiln.session import output_dir
+from kiln.sources.files import write_csv
 from kiln.sources.ingest import dataset_tag
 from kiln.sources.tables import read_table
 
@@ -58,7 +59,7 @@ def flag_unlabelled_accounts(spark: SparkSession, data_dir: str, k: int = 5, par
         res.test.write.mode("overwrite").parquet(f"{root}/scores")
         scores = spark.read.parquet(f"{root}/scores")
     flagged = scores.select("account_id", "score", (F.col("score") >= F.lit(threshold)).cast("int").alias("black_flag"))
-    flagged.select("account_id", "black_flag").write.mode("overwrite").option("header", True).csv(f"{root}/flags_csv")
+    write_csv(flagged, f"{root}/flags_csv", ["account_id", "black_flag"])
     return flagged
 
 
