@@ -56,16 +56,22 @@ def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> Non
 
 
 def read_keyed_json(spark: SparkSession, path: str, value_schema: StructType | str, key: str = "id") -> DataFrame:
-    """Files each holding JSON objects ``{key value: record}`` become one row per key: (key, record fields...).
+    """Files of JSON objects ``{key value: record}`` become one row per key: (key, record fields...).
 
-    A file is either one object (read whole, so one file must stay under Spark's 2 GB string limit)
-    or one object per line; shard large inputs over many files, which read in parallel.
+    A file holds either one object, possibly pretty-printed over many lines (read whole, so one file
+    must stay under Spark's 2 GB string limit), or one complete object per line. A file is read per
+    line when every non-blank line parses on its own, else as one object. Shard large inputs over
+    many files, which read in parallel.
     """
     value_type = value_schema if isinstance(value_schema, str) else value_schema.simpleString()
-    text = spark.read.text(path, wholetext=True).select(F.split(F.col("value"), r"\r?\n(?=\s*\{)").alias("parts"))
-    objects = text.select(F.explode("parts").alias("obj")).where(F.length(F.trim("obj")) > 0)
-    parsed = objects.select(F.from_json("obj", f"map<string,{value_type}>").alias("m"))
-    rows = parsed.select(F.explode("m").alias(key, "_rec"))
+    map_type = f"map<string,{value_type}>"
+    text = spark.read.text(path, wholetext=True)
+    lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda line: F.length(F.trim(line)) > 0)
+    per_line = F.transform(lines, lambda line: F.from_json(line, map_type))
+    objects = F.when(F.forall(per_line, lambda m: m.isNotNull()), per_line).otherwise(
+        F.array(F.from_json(F.col("value"), map_type))
+    )
+    rows = text.select(F.explode(objects).alias("m")).select(F.explode("m").alias(key, "_rec"))
     return rows.select(key, "_rec.*")
 
 

@@ -39,16 +39,23 @@ def test_csv_schema_renames_by_position_and_subsets(spark, small_dir):
 
 def test_keyed_json_whole_object_and_lines(spark):
     # made-up paper records for the test
-    records = {"p1": {"title": "A study", "year": "2001"}, "p2": {"title": "Ünïcode, \"quoted\"", "year": ""},
-               "p3": {"title": "Line\nbreak", "year": "1999"}}
+    records = {
+        "p1": {"title": "A study", "year": "2001", "authors": [{"name": "A. B", "org": "X"}, {"name": "C", "org": ""}]},
+        "p2": {"title": "Ünïcode, \"quoted\"", "year": "", "authors": []},
+        "p3": {"title": "Line\nbreak", "year": "1999", "authors": [{"name": "D", "org": "Y"}]},
+        "p4": {"title": "Second line object", "year": "2020", "authors": [{"name": "E", "org": "Z"}]},
+    }
     root = _scratch()
     with open(os.path.join(root, "whole.json"), "w", encoding="utf-8") as f:
         json.dump({k: records[k] for k in ("p1", "p2")}, f, ensure_ascii=False, indent=2)
     with open(os.path.join(root, "lines.json"), "w", encoding="utf-8") as f:
-        f.write(json.dumps({"p3": records["p3"]}) + "\n")
-    got = read_keyed_json(spark, root, "struct<title:string,year:string>", key="paper_id")
-    assert got.columns == ["paper_id", "title", "year"]
-    assert {r.paper_id: (r.title, r.year) for r in got.collect()} == {k: (v["title"], v["year"]) for k, v in records.items()}
+        for k in ("p3", "p4"):
+            f.write(json.dumps({k: records[k]}) + "\n")
+    schema = "struct<title:string,year:string,authors:array<struct<name:string,org:string>>>"
+    got = read_keyed_json(spark, root, schema, key="paper_id")
+    assert got.columns == ["paper_id", "title", "year", "authors"]
+    rows = {r.paper_id: (r.title, r.year, [(a.name, a.org) for a in r.authors]) for r in got.collect()}
+    assert rows == {k: (v["title"], v["year"], [(a["name"], a["org"]) for a in v["authors"]]) for k, v in records.items()}
 
 
 def test_arrow_files_split_by_batch(spark, small_dir):
