@@ -55,3 +55,16 @@ def test_median_even_and_odd(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 10.0), ("a", 2.0), ("b", 5.0), ("b", None)], "g string, value double")
     got = {r.g: r.median_value for r in exact_median(df, ["g"]).collect()}
     assert got == {"a": 2.5, "b": 5.0}
+
+
+def test_category_counts_zero_fill_with_null_categories(spark):
+    events = spark.createDataFrame(
+        [("a", "X"), ("a", "X"), ("a", None), ("b", "Y"), ("c", None)], "account_id string, channel string"
+    )
+    got = {(r.account_id, r.channel): r.n_txn for r in R.category_counts(events, "account_id", "channel").collect()}
+    assert got == {("a", "X"): 2, ("a", "Y"): 0, ("b", "X"): 0, ("b", "Y"): 1, ("c", "X"): 0, ("c", "Y"): 0}
+
+
+def test_category_counts_empty_domain(spark):
+    events = spark.createDataFrame([("a", None)], "account_id string, channel string")
+    assert R.category_counts(events, "account_id", "channel").count() == 0
