@@ -67,6 +67,8 @@ def test_arrow_files_split_by_batch(spark, small_dir):
         with pa.OSFile(os.path.join(root, name), "wb") as sink, ipc.new_file(sink, part.schema) as writer:
             for batch in part.to_batches(max_chunksize=500):
                 writer.write_batch(batch)
+    with pa.OSFile(os.path.join(root, "c.arrow"), "wb") as sink, ipc.new_file(sink, table.schema):
+        pass  # a file with a schema and no record batches
     back = read_arrow_files(spark, root)
     assert back.columns == views.columns
     assert spark_rows(back) == spark_rows(views)
