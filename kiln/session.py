@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,7 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut long lineages by checkpointing or by writing tables below this folder, so it must be
-    a shared file system path. It is never invented here: a session without it is misconfigured.
+    a shared file system path. Only a session that runs in one process gets a temporary folder if
+    none is set; on a cluster a session without it is misconfigured.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -42,6 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds a per-context sub-folder; its parent is the shared folder
         return current.rstrip("/").rsplit("/", 1)[0]
+    if re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        root = tempfile.mkdtemp(prefix="kiln-")
+        sc.setCheckpointDir(root)
+        return root
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder (for example an HDFS or object store path)"
     )
