@@ -29,7 +29,7 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node that ``edges`` (a, b) links to another one; root is the smallest node reachable.
+    """(node, root) for every node that ``edges`` (a, b) link to a smaller one; root is the smallest node reachable.
 
     Loops, repeated and null edges are allowed and ignored. An empty table gives no rows.
     """

@@ -61,10 +61,11 @@ def build_index(docs: DataFrame) -> DataFrame:
 def phrase_starts(postings: list[np.ndarray], slack: int = 0) -> np.ndarray:
     """Where the terms with these postings follow each other, with at most ``slack`` other words in between in all."""
     sizes = [len(p) for p in postings]
-    rarest = int(np.argmin(sizes))
+    order = np.argsort(sizes, kind="stable")
+    rarest = int(order[0])
     if not slack:
         at = postings[rarest] - rarest
-        for k in np.argsort(sizes)[1:]:
+        for k in order[1:]:
             if not len(at):
                 break
             wanted = at + k
