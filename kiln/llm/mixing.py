@@ -20,6 +20,7 @@ from kiln.llm.common import stored, word_count
 
 BITS, PASSES = 10, 3
 RANK_BITS = BITS * PASSES
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def _key(source: Column) -> Column:
@@ -27,6 +28,15 @@ def _key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("s"), source.cast("string")), F.lit("null"))
 
 
+def _at_hand(per_source: DataFrame) -> DataFrame:
+    """A stored table of one row per source, broadcast if it is small, so that documents stay where they are.
+
+    Beyond the limit it is joined by a shuffle, in which adaptive execution splits large sources.
+    """
+    size = per_source.agg(F.sum(F.octet_length("key") + 64)).first()[0] or 0
+    return F.broadcast(per_source) if size <= MAX_BROADCAST_BYTES else per_source
+
+
 def with_draw(docs: DataFrame, seed: int = 0, weight: Column | None = None) -> DataFrame:
     """Add ``_mix``: source key, size in words, a repeatable random number in (0, 1) and the document's weight.
 
@@ -98,15 +108,17 @@ def sampling_plan(
     )
     targets = stored(targets.drop("_weighted"))
 
-    own = drawn.select("_mix").join(targets.select("key", "scale"), F.col("_mix.key") == F.col("key"))
+    own = drawn.select("_mix").join(_at_hand(targets).select("key", "scale"), F.col("_mix.key") == F.col("key"))
     copies = _copies(F.col("scale"), max_copies)
     ranked = own.select("key", size.alias("size"), F.floor(copies).alias("whole"), _rank(copies).alias("rank"))
     certain = ranked.groupBy("key").agg(F.sum(F.col("size") * F.col("whole")).alias("certain"))
-    cut = targets.join(certain, "key").select("key", (F.col("target") - F.col("certain")).alias("open"), F.lit(0).cast("long").alias("cut"))
+    cut = stored(
+        targets.join(certain, "key").select("key", (F.col("target") - F.col("certain")).alias("open"), F.lit(0).cast("long").alias("cut"))
+    )
     for step in range(1, PASSES + 1):
         shift = RANK_BITS - step * BITS
         bins = (
-            ranked.join(cut, "key")
+            ranked.join(_at_hand(cut), "key")
             .where(F.shiftright("rank", shift + BITS) == F.col("cut"))
             .groupBy("key", F.shiftright("rank", shift).alias("bin"))
             .agg(F.sum("size").alias("words"), F.first("open").alias("open"))
@@ -129,7 +141,7 @@ def sampling_plan(
         )
     # the bin at the edge is taken whole if that comes nearer to the target than leaving it out
     cut = cut.select("key", (F.col("cut") + F.when(F.col("edge") <= 2 * F.col("open"), 1).otherwise(0)).alias("cut"))
-    return targets.join(cut, "key", "left").drop("source")
+    return _at_hand(stored(targets.join(cut, "key", "left").drop("source")))
 
 
 def with_copies(drawn: DataFrame, plan: DataFrame, max_copies: float = 2.0) -> DataFrame:
