@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Letters, combining marks, decimal digits and connector punctuation (underscore and kin).
-WORD_CLASS = r"[\p{L}\p{M}\p{Nd}\p{Pc}]"
+# Letters, combining marks, decimal digits, letter numbers such as Ⅳ, and connector punctuation (underscore and kin).
+WORD_CLASS = r"[\p{L}\p{M}\p{Nd}\p{Nl}\p{Pc}]"
 WORD_RUN = WORD_CLASS + "{2,}"
 # Characters that prose tokenisation turns into spaces, besides digits.
 PROSE_SEPARATORS = ",.:-()/%<>"
@@ -55,33 +55,48 @@ def with_bigrams(tokens: Column) -> Column:
     return F.concat(tokens, pairs)
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once: inside a lambda, an expression runs again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _starts(lengths: Column) -> Column:
+    """Sum of all lengths before each one, by way of the sums of blocks of about the root of their number."""
+    total = lambda part: F.aggregate(part, F.lit(0), lambda acc, x: acc + x)
+
+    def of(v: Column) -> Column:
+        n, step = F.size(v), F.ceil(F.sqrt(F.size(v))).cast("int")
+        blocks = F.sequence(F.lit(0), F.floor((n - 1) / step).cast("int"))
+        sums = F.transform(blocks, lambda b: total(F.slice(v, b * step + 1, step)))
+        before = _let(sums, lambda s: F.transform(s, lambda _, b: total(F.slice(s, F.lit(1), b))))
+
+        def start(ahead: Column) -> Column:
+            return F.transform(v, lambda _, i: ahead[F.floor(i / step).cast("int")] + total(F.slice(v, F.floor(i / step).cast("int") * step + 1, i % step)))
+
+        return _let(before, start)
+
+    return _let(lengths, of)
+
+
 def nonspace_tokens(c) -> Column:
     """Maximal runs of non-white-space characters with 0-based start and end-exclusive end.
 
-    Returns array<struct<token:string,start:int,end:int>>. Offsets are found by splitting on
-    white space and accumulating lengths, all inside the JVM.
+    Returns array<struct<token:string,start:int,end:int>>, empty for a null or empty text. Offsets are found by
+    splitting on white space and adding up lengths, all inside the JVM.
     """
     s = _c(c)
-    pieces = F.split(s, r"(?U)(?<=\s)(?=\S)|(?<=\S)(?=\s)", -1)
     # pieces alternate between runs of white space and runs of other characters
-    lengths = F.transform(pieces, lambda p: F.length(p))
-    starts = F.transform(
-        F.sequence(F.lit(0), F.size(pieces) - 1),
-        lambda i: F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda acc, x: acc + x),
-    )
-    items = F.arrays_zip(pieces.alias("token"), starts.alias("start"))
-    toks = F.filter(items, lambda t: t["token"].rlike(r"^(?U)\S"))
-    return F.when(
-        s.isNull() | (F.length(s) == 0), F.array().cast("array<struct<token:string,start:int,end:int>>")
-    ).otherwise(
-        F.transform(
-            toks,
-            lambda t: F.struct(
-                t["token"].alias("token"), t["start"].cast("int").alias("start"),
-                (t["start"] + F.length(t["token"])).cast("int").alias("end"),
-            ),
+    pieces = F.split(s, r"(?U)(?<=\s)(?=\S)|(?<=\S)(?=\s)", -1)
+
+    def tokens(parts: Column) -> Column:
+        placed = F.zip_with(
+            parts, _starts(F.transform(parts, lambda p: F.length(p))),
+            lambda p, at: F.struct(p.alias("token"), at.cast("int").alias("start"), (at + F.length(p)).cast("int").alias("end")),
         )
-    )
+        return F.filter(placed, lambda t: t["token"].rlike(r"^(?U)\S"))
+
+    none = F.array().cast("array<struct<token:string,start:int,end:int>>")
+    return F.when(s.isNull() | (F.length(s) == 0), none).otherwise(_let(pieces, tokens))
 
 
 def normalize_concept(c) -> Column:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
-CLOCK_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+MINUTE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
+CLOCK_PATTERN = r"\A[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _as_col(c) -> Column:

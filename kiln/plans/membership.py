@@ -31,7 +31,7 @@ def clean_papers(papers: DataFrame) -> DataFrame:
         "paper_id", "title",
         F.nullif(F.col("abstract"), F.lit("")).alias("abstract"),
         "authors", "keywords", "venue",
-        F.when(F.col("year").rlike(r"^[0-9]{4}$"), F.col("year").cast("int")).alias("year"),
+        F.when(F.col("year").rlike(r"\A[0-9]{4}\z"), F.col("year").cast("int")).alias("year"),
     )
 
 
@@ -80,7 +80,7 @@ def group_ratios(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     """Pair fields relative to the author's pairs: ratio to mean, ratio to range and venue share."""
     p = papers.select(
         "paper_id", F.size("authors").alias("n_authors"), "venue",
-        F.when(F.col("year").rlike(r"^[0-9]{4}$"), F.col("year").cast("int")).alias("year"),
+        F.when(F.col("year").rlike(r"\A[0-9]{4}\z"), F.col("year").cast("int")).alias("year"),
     )
     x = pairs.select("author_id", "paper_id", "label").join(p, "paper_id", "left")
     x = group_stat(x, ["author_id"], {

@@ -83,7 +83,7 @@ FROM g, s
 _ORG_WEIGHTS = r"""
 docs AS (
   SELECT paper_id, regexp_extract_all(lower(array_to_string(list_transform(authors, lambda a: a.org), ' ')),
-                                      '[\p{L}\p{M}\p{Nd}\p{Pc}]{2,}') AS t
+                                      '[\p{L}\p{M}\p{Nd}\p{Nl}\p{Pc}]{2,}') AS t
   FROM papers
 ),
 terms AS (
