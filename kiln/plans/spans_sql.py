@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the clinical-note span queries return."""
 
-from kiln.functions.literals import ELEMENT, LIST_LITERAL
+# DuckDB's patterns have no possessive repeats and need none, as its engine never goes back.
+ELEMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+LIST_LITERAL = r"\[\s*(?:(?:" + ELEMENT + r")(?:\s*,\s*(?:" + ELEMENT + r"))*\s*,?\s*)?\]"
 
 
 def _lit(s: str) -> str:
