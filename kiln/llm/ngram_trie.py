@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.common import LOWER, stored, text_blocks, utf8
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 8 << 20
 # Tokens of the corpus for each shard of the model.
 SHARD_TOKENS = 4_000_000
 MU = 100.0
@@ -133,6 +133,18 @@ class Trie:
         return np.where((lo < end) & (self.successors[at] == successors), self.levels[at], ABSENT).astype(np.uint8)
 
 
+def _pack(values: np.ndarray, kind: str | None = None, ascending: bool = False) -> bytes:
+    """An array as compressed bytes after its size; an ascending one as its steps, which take fewer bits."""
+    values = np.diff(values, prepend=values.dtype.type(0)) if ascending else values
+    raw = values.astype(kind or values.dtype).tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _read(packed: bytes, kind: str, ascending: bool = False) -> np.ndarray:
+    values = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True), kind)
+    return np.cumsum(values, dtype=values.dtype) if ascending else values
+
+
 def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema)
 
@@ -145,6 +157,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 BLOCK = pa.schema([
     ("doc_ids", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())), ("ends", pa.binary()), ("codes", pa.binary()), ("words", pa.binary()), ("counts", pa.binary()),
+    ("tokens", pa.int64()),
 ])
 REQUEST = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
 PAIRS = pa.schema([
@@ -171,20 +184,20 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = place[codes]
         counts = np.bincount(codes[np.repeat(np.array(learn, bool), sizes)], minlength=len(words))
         yield _batch([{
-            "doc_ids": block.column("doc_id").to_pylist(), "learn": learn, "ends": np.cumsum(sizes).astype("<i8").tobytes(),
-            "codes": codes.astype("<u2" if len(words) <= 1 << 16 else "<u4").tobytes(), "words": words.tobytes(), "counts": counts.astype("<i8").tobytes(),
+            "doc_ids": block.column("doc_id").to_pylist(), "learn": learn, "ends": _pack(np.cumsum(sizes), "<i8"), "tokens": len(codes),
+            "codes": _pack(codes, "<u4"), "words": _pack(words, ascending=True), "counts": _pack(counts, "<i8"),
         }], BLOCK)
 
 
 def _ask_words(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words, counts = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["counts"], "<i8")
+            words, counts = _read(row["words"], "<u8", ascending=True), _read(row["counts"], "<i8")
             # shards are ranges of the sorted hashes, so that answers in shard order line up with the words
             cuts = np.searchsorted(words, np.array([(k << 64) // shards for k in range(1, shards)], dtype=np.uint64))
             parts = zip(np.split(words, cuts), np.split(counts, cuts))
             yield _batch([
-                {"shard": k, "block": row["block"], "words": w.tobytes(), "counts": c.tobytes()} for k, (w, c) in enumerate(parts)
+                {"shard": k, "block": row["block"], "words": _pack(w, ascending=True), "counts": _pack(c)} for k, (w, c) in enumerate(parts)
             ], REQUEST)
 
     return run
@@ -192,8 +205,8 @@ def _ask_words(shards: int):
 
 def _add_words(asked: pa.Table) -> pa.Table:
     """Counts over all blocks for every word of a shard, for each block in its own order."""
-    words = [np.frombuffer(w, "<u8") for w in asked.column("words").to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, "<i8") for c in asked.column("counts").to_pylist()])
+    words = [_read(w, "<u8", ascending=True) for w in asked.column("words").to_pylist()]
+    counts = np.concatenate([_read(c, "<i8") for c in asked.column("counts").to_pylist()])
     _, place = np.unique(np.concatenate(words), return_inverse=True)
     order = np.argsort(place, kind="stable")
     starts = np.flatnonzero(np.diff(place[order], prepend=-1))
@@ -201,7 +214,7 @@ def _add_words(asked: pa.Table) -> pa.Table:
     answers = np.split(total[place], np.cumsum([len(w) for w in words])[:-1])
     totals = [int(total.sum()), int((total > 0).sum()), int((total == 1).sum())]
     return pa.Table.from_pylist([
-        dict(zip(ANSWER.names, (b, s, a.astype("<i8").tobytes(), *(totals if k == 0 else (0, 0, 0)))))
+        dict(zip(ANSWER.names, (b, s, _pack(a, "<i8"), *(totals if k == 0 else (0, 0, 0)))))
         for k, (b, s, a) in enumerate(zip(asked.column("block").to_pylist(), asked.column("shard").to_pylist(), answers))
     ], ANSWER)
 
@@ -210,10 +223,10 @@ class _Pairs:
     """The distinct known word pairs of a block in (context, successor) order, and the shard of each."""
 
     def __init__(self, row: dict, tokens: int, shards: int) -> None:
-        self.words = np.frombuffer(row["words"], "<u8")
-        self.codes = np.frombuffer(row["codes"], "<u2" if len(self.words) <= 1 << 16 else "<u4").astype(np.int64)
-        self.counts = np.concatenate([np.frombuffer(a, "<i8") for a in row["word_answers"]])
-        self.ends = np.frombuffer(row["ends"], "<i8")
+        self.words = _read(row["words"], "<u8", ascending=True)
+        self.codes = _read(row["codes"], "<u4").astype(np.int64)
+        self.counts = np.concatenate([_read(a, "<i8") for a in row["word_answers"]])
+        self.ends = _read(row["ends"], "<i8")
         end_code = self.codes[-1]
         before = np.concatenate(([end_code], self.codes[:-1]))  # every text ends with END, so the next begins after it
         self.before = before
@@ -237,10 +250,10 @@ def _ask_pairs(tokens: int, shards: int):
                 own = np.flatnonzero(pairs.shard == shard)
                 contexts, sizes = np.unique(pairs.context[own], return_counts=True)
                 yield _batch([{
-                    "shard": shard, "block": row["block"], "contexts": (pairs.words[contexts] >> np.uint64(16)).tobytes(),
-                    "totals": pairs.counts[contexts].tobytes(), "sizes": sizes.astype("<u4").tobytes(),
-                    "successors": (pairs.words[pairs.successor[own]] >> np.uint64(32)).astype("<u4").tobytes(),
-                    "counts": counts[own].astype("<u4").tobytes(),
+                    "shard": shard, "block": row["block"], "contexts": _pack(pairs.words[contexts] >> np.uint64(16), ascending=True),
+                    "totals": _pack(pairs.counts[contexts]), "sizes": _pack(sizes, "<u4"),
+                    "successors": _pack(pairs.words[pairs.successor[own]] >> np.uint64(32), "<u4"),
+                    "counts": _pack(counts[own], "<u4"),
                 }], PAIRS)
 
     return run
@@ -249,8 +262,8 @@ def _ask_pairs(tokens: int, shards: int):
 def _answer_pairs(mu: float):
     def run(asked: pa.Table) -> pa.Table:
         """Build a shard's trie from what all blocks have counted, and look every block's pairs up in it."""
-        read = lambda name, kind: [np.frombuffer(v, kind) for v in asked.column(name).to_pylist()]
-        contexts, sizes, successors = read("contexts", "<u8"), read("sizes", "<u4"), read("successors", "<u4")
+        read = lambda name, kind, *how: [_read(v, kind, *how) for v in asked.column(name).to_pylist()]
+        contexts, sizes, successors = read("contexts", "<u8", True), read("sizes", "<u4"), read("successors", "<u4")
         all_sizes, all_next = np.concatenate(sizes), np.concatenate(successors)
         owner, totals = np.repeat(np.concatenate(contexts), all_sizes), np.repeat(np.concatenate(read("totals", "<i8")), all_sizes)
         order = np.lexsort((all_next, owner))
@@ -262,7 +275,7 @@ def _answer_pairs(mu: float):
         levels = np.clip(np.rint(-np.log10(share) / STEP), 0, ABSENT - 1).astype(np.uint8)
         trie = Trie(owner[starts], all_next[starts], levels)
         return pa.Table.from_pylist([
-            dict(zip(ANSWER.names, (b, s, trie.look_up(*one).tobytes(), 0, 0, 0)))
+            dict(zip(ANSWER.names, (b, s, _pack(trie.look_up(*one)), 0, 0, 0)))
             for b, s, *one in zip(asked.column("block").to_pylist(), asked.column("shard").to_pylist(), contexts, sizes, successors)
         ], ANSWER)
 
@@ -278,7 +291,7 @@ def _score(tokens: int, words: int, once: int, shards: int, mu: float):
             pairs = _Pairs(row, tokens, shards)
             levels = np.full(len(pairs.context), ABSENT, np.uint8)
             for part in row["pair_answers"] or []:
-                levels[pairs.shard == part["shard"]] = np.frombuffer(part["answer"], np.uint8)
+                levels[pairs.shard == part["shard"]] = _read(part["answer"], "u1")
             count = pairs.counts[pairs.codes]
             seen = np.zeros(len(count))
             level = levels[pairs.place]
@@ -304,14 +317,13 @@ def score_texts(docs: DataFrame, learn: Column, mu: float = MU) -> DataFrame:
     """
     encoded = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), "text").mapInArrow(_encode, _ddl(BLOCK))
     blocks = stored(encoded.withColumn("block", F.monotonically_increasing_id()))
-    size = blocks.agg(F.sum(F.octet_length("codes"))).first()[0] or 0
-    shards = size // (2 * SHARD_TOKENS) + 1
+    shards = (blocks.agg(F.sum("tokens")).first()[0] or 0) // SHARD_TOKENS + 1
     by_shard = lambda asked, answer: stored(asked.groupBy("shard").applyInArrow(answer, _ddl(ANSWER)))
 
     words = by_shard(blocks.select("block", "words", "counts").mapInArrow(_ask_words(shards), _ddl(REQUEST)), _add_words)
     tokens, distinct, once = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("words"), F.sum("once")).first())
     in_order = words.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "answer"))).alias("a"))
-    counted = blocks.drop("counts").join(in_order.select("block", F.col("a.answer").alias("word_answers")), "block")
+    counted = blocks.drop("counts", "tokens").join(in_order.select("block", F.col("a.answer").alias("word_answers")), "block")
 
     pairs = by_shard(counted.mapInArrow(_ask_pairs(tokens, shards), _ddl(PAIRS)), _answer_pairs(mu))
     answers = pairs.groupBy("block").agg(F.collect_list(F.struct("shard", "answer")).alias("pair_answers"))
