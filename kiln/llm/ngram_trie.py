@@ -35,6 +35,8 @@ MU = 100.0
 END = b" "
 # 8-bit steps of a probability's logarithm; the last value says that the pair is not in the model.
 STEP, ABSENT = 0.04, 255
+# Hashes of words that are contexts too often for one shard, with their count and the shards they are dealt to.
+Frequent = dict[int, tuple[int, int]]
 
 
 def _mapped(values: np.ndarray) -> np.ndarray:
@@ -161,10 +163,9 @@ BLOCK = pa.schema([
 ])
 REQUEST = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
 PAIRS = pa.schema([
-    ("shard", pa.int32()), ("block", pa.int64()), ("contexts", pa.binary()), ("totals", pa.binary()),
-    ("sizes", pa.binary()), ("successors", pa.binary()), ("counts", pa.binary()),
+    ("shard", pa.int32()), ("block", pa.int64()), ("contexts", pa.binary()), ("sizes", pa.binary()), ("successors", pa.binary()), ("counts", pa.binary()),
 ])
-ANSWER = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("answer", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64()), ("once", pa.int64())])
+ANSWER = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("answer", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64()), ("once", pa.int64()), ("frequent", pa.binary())])
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 DDL = {"string": "string", "int64": "long", "int32": "int", "binary": "binary", "list<element: int64>": "array<long>", "list<element: bool>": "array<boolean>"}
 
@@ -203,55 +204,54 @@ def _ask_words(shards: int):
     return run
 
 
-def _add_words(asked: pa.Table) -> pa.Table:
-    """Counts over all blocks for every word of a shard, for each block in its own order."""
+def _add_words(asked: pa.Table, shard_tokens: int) -> pa.Table:
+    """Counts over all blocks for every word of a shard, for each block in its own order, and the words too frequent for one shard."""
     words = [_read(w, "<u8", ascending=True) for w in asked.column("words").to_pylist()]
     counts = np.concatenate([_read(c, "<i8") for c in asked.column("counts").to_pylist()])
-    _, place = np.unique(np.concatenate(words), return_inverse=True)
+    distinct, place = np.unique(np.concatenate(words), return_inverse=True)
     order = np.argsort(place, kind="stable")
     starts = np.flatnonzero(np.diff(place[order], prepend=-1))
     total = np.add.reduceat(counts[order], starts) if len(starts) else counts
     answers = np.split(total[place], np.cumsum([len(w) for w in words])[:-1])
-    totals = [int(total.sum()), int((total > 0).sum()), int((total == 1).sum())]
+    often = total > shard_tokens
+    totals = [int(total.sum()), int((total > 0).sum()), int((total == 1).sum()), distinct[often].tobytes() + total[often].tobytes()]
     return pa.Table.from_pylist([
-        dict(zip(ANSWER.names, (b, s, _pack(a, "<i8"), *(totals if k == 0 else (0, 0, 0)))))
+        dict(zip(ANSWER.names, (b, s, _pack(a, "<i8"), *(totals if k == 0 else (0, 0, 0, b"")))))
         for k, (b, s, a) in enumerate(zip(asked.column("block").to_pylist(), asked.column("shard").to_pylist(), answers))
     ], ANSWER)
 
 
 class _Pairs:
-    """The distinct known word pairs of a block in (context, successor) order, and the shard of each."""
+    """The distinct word pairs of a block in (context, successor) order, and the shard of each."""
 
-    def __init__(self, row: dict, tokens: int, shards: int) -> None:
+    def __init__(self, row: dict, frequent: Frequent, shards: int) -> None:
         self.words = _read(row["words"], "<u8", ascending=True)
         self.codes = _read(row["codes"], "<u4").astype(np.int64)
-        self.counts = np.concatenate([_read(a, "<i8") for a in row["word_answers"]])
         self.ends = _read(row["ends"], "<i8")
-        end_code = self.codes[-1]
-        before = np.concatenate(([end_code], self.codes[:-1]))  # every text ends with END, so the next begins after it
-        self.before = before
-        known = (self.counts[before] > 0) & (self.counts[self.codes] > 0)
-        self.known = np.flatnonzero(known)
-        keys, self.place = np.unique(before[known] * len(self.words) + self.codes[known], return_inverse=True)
+        # every text ends with END, so the next begins after it
+        self.before = np.concatenate((self.codes[-1:], self.codes[:-1]))
+        keys, self.place = np.unique(self.before * len(self.words) + self.codes, return_inverse=True)
         self.context, self.successor = keys // len(self.words), keys % len(self.words)
         # a context with more than one shard's share of all tokens is dealt to several by its successors
-        parts = (self.counts[self.context] * shards // max(tokens, 1) + 1).astype(np.uint64)
-        dealt = self.words[self.context] + self.words[self.successor] % parts * np.uint64(0x9E3779B97F4A7C15)
+        parts = np.ones(len(self.words), np.uint64)
+        for word, (_, dealt_to) in frequent.items():
+            parts[self.words == np.uint64(word)] = dealt_to
+        dealt = self.words[self.context] + self.words[self.successor] % parts[self.context] * np.uint64(0x9E3779B97F4A7C15)
         self.shard = ((dealt ^ dealt >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(33)) % np.uint64(shards)
 
 
-def _ask_pairs(tokens: int, shards: int):
+def _ask_pairs(frequent: Frequent, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pairs = _Pairs(row, tokens, shards)
-            learn = np.repeat(np.array(row["learn"], bool), np.diff(pairs.ends, prepend=0))[pairs.known]
+            pairs = _Pairs(row, frequent, shards)
+            learn = np.repeat(np.array(row["learn"], bool), np.diff(pairs.ends, prepend=0))
             counts = np.bincount(pairs.place[learn], minlength=len(pairs.context))
             for shard in np.unique(pairs.shard).tolist():
                 own = np.flatnonzero(pairs.shard == shard)
                 contexts, sizes = np.unique(pairs.context[own], return_counts=True)
                 yield _batch([{
                     "shard": shard, "block": row["block"], "contexts": _pack(pairs.words[contexts] >> np.uint64(16), ascending=True),
-                    "totals": _pack(pairs.counts[contexts]), "sizes": _pack(sizes, "<u4"),
+                    "sizes": _pack(sizes, "<u4"),
                     "successors": _pack(pairs.words[pairs.successor[own]] >> np.uint64(32), "<u4"),
                     "counts": _pack(counts[own], "<u4"),
                 }], PAIRS)
@@ -259,45 +259,49 @@ def _ask_pairs(tokens: int, shards: int):
     return run
 
 
-def _answer_pairs(mu: float):
+def _answer_pairs(frequent: Frequent, mu: float):
     def run(asked: pa.Table) -> pa.Table:
         """Build a shard's trie from what all blocks have counted, and look every block's pairs up in it."""
         read = lambda name, kind, *how: [_read(v, kind, *how) for v in asked.column(name).to_pylist()]
         contexts, sizes, successors = read("contexts", "<u8", True), read("sizes", "<u4"), read("successors", "<u4")
         all_sizes, all_next = np.concatenate(sizes), np.concatenate(successors)
-        owner, totals = np.repeat(np.concatenate(contexts), all_sizes), np.repeat(np.concatenate(read("totals", "<i8")), all_sizes)
+        owner = np.repeat(np.concatenate(contexts), all_sizes)
         order = np.lexsort((all_next, owner))
         owner, all_next = owner[order], all_next[order]
         starts = np.flatnonzero((np.diff(owner, prepend=owner[:1] + np.uint64(1)) != 0) | (np.diff(all_next, prepend=all_next[:1]) != 0))
         counts = np.add.reduceat(np.concatenate(read("counts", "<u4"))[order].astype(np.int64), starts)
         starts, counts = starts[counts > 0], counts[counts > 0]
-        share = counts / (totals[order][starts] + mu)
+        # a context's count is the sum over its successors, unless other shards hold some of them
+        heads, place = np.unique(owner[starts], return_inverse=True)
+        totals = np.bincount(place, counts, minlength=len(heads))
+        for word, (count, _) in frequent.items():
+            totals[heads == np.uint64(word >> 16)] = count
+        share = counts / (totals[place] + mu)
         levels = np.clip(np.rint(-np.log10(share) / STEP), 0, ABSENT - 1).astype(np.uint8)
         trie = Trie(owner[starts], all_next[starts], levels)
         return pa.Table.from_pylist([
-            dict(zip(ANSWER.names, (b, s, _pack(trie.look_up(*one)), 0, 0, 0)))
+            dict(zip(ANSWER.names, (b, s, _pack(trie.look_up(*one)), 0, 0, 0, b"")))
             for b, s, *one in zip(asked.column("block").to_pylist(), asked.column("shard").to_pylist(), contexts, sizes, successors)
         ], ANSWER)
 
     return run
 
 
-def _score(tokens: int, words: int, once: int, shards: int, mu: float):
+def _score(tokens: int, words: int, once: int, frequent: Frequent, shards: int, mu: float):
     unknown = (once + 1) / (tokens + 2)
     names = [c.split()[0] for c in SCORES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pairs = _Pairs(row, tokens, shards)
+            pairs = _Pairs(row, frequent, shards)
+            counts = np.concatenate([_read(a, "<i8") for a in row["word_answers"]])
             levels = np.full(len(pairs.context), ABSENT, np.uint8)
             for part in row["pair_answers"] or []:
                 levels[pairs.shard == part["shard"]] = _read(part["answer"], "u1")
-            count = pairs.counts[pairs.codes]
-            seen = np.zeros(len(count))
-            level = levels[pairs.place]
-            seen[pairs.known] = np.where(level == ABSENT, 0, 10.0 ** (-STEP * level))
+            count, level = counts[pairs.codes], levels[pairs.place]
+            seen = np.where(level == ABSENT, 0, 10.0 ** (-STEP * level.astype(float)))
             alone = np.where(count > 0, (1 - unknown) * count / max(tokens, 1), unknown)
-            p = np.minimum(seen + mu / (pairs.counts[pairs.before] + mu) * alone, 1.0)
+            p = np.minimum(seen + mu / (counts[pairs.before] + mu) * alone, 1.0)
             starts = np.concatenate(([0], pairs.ends[:-1]))
             add = lambda x: np.add.reduceat(x, starts)
             yield pa.RecordBatch.from_arrays([
@@ -308,7 +312,7 @@ def _score(tokens: int, words: int, once: int, shards: int, mu: float):
     return run
 
 
-def score_texts(docs: DataFrame, learn: Column, mu: float = MU) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, mu: float = MU, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) with a model of those that ``learn`` admits.
 
     Returns doc_id, held_out (not learned from), n_tokens (words and one end), n_known (tokens seen in training),
@@ -317,15 +321,21 @@ def score_texts(docs: DataFrame, learn: Column, mu: float = MU) -> DataFrame:
     """
     encoded = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), "text").mapInArrow(_encode, _ddl(BLOCK))
     blocks = stored(encoded.withColumn("block", F.monotonically_increasing_id()))
-    shards = (blocks.agg(F.sum("tokens")).first()[0] or 0) // SHARD_TOKENS + 1
+    shards = (blocks.agg(F.sum("tokens")).first()[0] or 0) // shard_tokens + 1
     by_shard = lambda asked, answer: stored(asked.groupBy("shard").applyInArrow(answer, _ddl(ANSWER)))
 
-    words = by_shard(blocks.select("block", "words", "counts").mapInArrow(_ask_words(shards), _ddl(REQUEST)), _add_words)
+    words = by_shard(blocks.select("block", "words", "counts").mapInArrow(_ask_words(shards), _ddl(REQUEST)), lambda asked: _add_words(asked, shard_tokens))
     tokens, distinct, once = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("words"), F.sum("once")).first())
-    in_order = words.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "answer"))).alias("a"))
-    counted = blocks.drop("counts", "tokens").join(in_order.select("block", F.col("a.answer").alias("word_answers")), "block")
-
-    pairs = by_shard(counted.mapInArrow(_ask_pairs(tokens, shards), _ddl(PAIRS)), _answer_pairs(mu))
-    answers = pairs.groupBy("block").agg(F.collect_list(F.struct("shard", "answer")).alias("pair_answers"))
-    scored = counted.join(answers, "block", "left").mapInArrow(_score(tokens, distinct, once, shards, mu), SCORES)
+    # at most one word per shard is that frequent
+    frequent: Frequent = {}
+    for (packed,) in words.where("octet_length(frequent) > 0").select("frequent").collect():
+        half = len(packed) // 2
+        counts = np.frombuffer(packed[half:], "<i8").tolist()
+        frequent |= zip(np.frombuffer(packed[:half], "<u8").tolist(), [(c, c // shard_tokens + 1) for c in counts])
+
+    pairs = by_shard(blocks.mapInArrow(_ask_pairs(frequent, shards), _ddl(PAIRS)), _answer_pairs(frequent, mu))
+    word_answers = words.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "answer")))["answer"].alias("word_answers"))
+    pair_answers = pairs.groupBy("block").agg(F.collect_list(F.struct("shard", "answer")).alias("pair_answers"))
+    answered = blocks.drop("counts", "tokens").join(word_answers, "block").join(pair_answers, "block", "left")
+    scored = answered.mapInArrow(_score(tokens, distinct, once, frequent, shards, mu), SCORES)
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))

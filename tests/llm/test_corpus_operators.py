@@ -93,10 +93,11 @@ def test_elias_fano_reads_and_finds():
         assert (coded.find(asked) == np.where(values[place] == asked, place, -1)).all()
 
 
-def test_language_model_against_plain_counts(spark):
+@pytest.mark.parametrize("shard_tokens", [4_000_000, 150])
+def test_language_model_against_plain_counts(spark, shard_tokens):
     rng = random.Random(9)
     rows = [(k, " ".join(rng.choice("the of And to in x y z".split() + [prose(rng, 1)]) for _ in range(rng.randint(0, 50)))) for k in range(80)]
-    got = {r.doc_id: r for r in ngram_trie.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 != 0, mu=3.0).collect()}
+    got = {r.doc_id: r for r in ngram_trie.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 != 0, 3.0, shard_tokens).collect()}
     tokens = {k: t.lower().split() + ["\n"] for k, t in rows}
     one, two = Counter(), Counter()
     for k in (k for k in tokens if k % 4):
