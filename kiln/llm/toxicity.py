@@ -9,6 +9,7 @@ a term between quotation marks within its window counts on its own, with a weigh
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
-from kiln.llm.common import stored
+from kiln.llm.common import stored, text_blocks
 from kiln.llm.labelled import labelled_texts
 
 # Labelled texts to learn from, one half for the lexicon and one for the weights, and the largest lexicon.
@@ -30,6 +31,8 @@ FUZZY_FROM = 5
 HARMLESS = 0.001
 # Words on either side of a match in which quotation marks are looked for.
 WINDOW = 8
+# Bytes of text that are split into words at a time: as Python strings, words take many times their size.
+BLOCK_BYTES = 1 << 20
 
 QUOTES = "\"'“”„‟«»‹›‘’"
 # ASCII characters other than letters part words.
@@ -134,13 +137,17 @@ def _features(texts: list[str], lexicon: LexiconAutomaton, weights: np.ndarray)
     return rows, found
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    return [t or "" for t in texts.to_pylist()]
+def _blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The whole texts of a column in blocks of about BLOCK_BYTES; a null text is empty."""
+    for block in text_blocks(iter([pa.record_batch([texts], names=["text"])]), "text", BLOCK_BYTES):
+        yield [t or "" for t in block.column("text").to_pylist()]
 
 
 @F.arrow_udf(ArrayType(StringType()))
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array([sorted(set(t.lower().translate(APART).split())) for t in _strings(texts)], pa.list_(pa.string()))
+    kind = pa.list_(pa.string())
+    parts = [pa.array([sorted(set(t.lower().translate(APART).split())) for t in block], kind) for block in _blocks(texts)]
+    return pa.concat_arrays([pa.array([], kind), *parts])
 
 
 @dataclass(frozen=True)
@@ -209,7 +216,8 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, max_rows: int = MAX
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def features(column: pa.Array) -> pa.Array:
-        return pa.array(_features(_strings(column), lexicon, odds)[0].tolist(), pa.list_(pa.float64()))
+        rows = [row for block in _blocks(column) for row in _features(block, lexicon, odds)[0].tolist()]
+        return pa.array(rows, pa.list_(pa.float64()))
 
     rows = texts.where("half = 1").select("doc_id", "toxic", features("text").alias("x")).toPandas().sort_values(["doc_id", "toxic"])
     if rows["toxic"].nunique() < 2:
@@ -223,12 +231,13 @@ def toxicity(model: ToxicityModel | None) -> Column:
 
     @F.arrow_udf("score double, terms array<string>")
     def judge(column: pa.Array) -> pa.Array:
-        texts = _strings(column)
-        if lexicon is None or not texts:
-            scores, found = [0.0] * len(texts), [[] for _ in texts]
-        else:
-            rows, found = _features(texts, lexicon, model.odds)
-            scores = model.score(rows)
+        scores, found = [], []
+        for texts in _blocks(column) if lexicon else ():
+            rows, terms = _features(texts, lexicon, model.odds)
+            scores += model.score(rows).tolist()
+            found += terms
+        if lexicon is None:
+            scores, found = [0.0] * len(column), [[]] * len(column)
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(found, pa.list_(pa.string()))], names=["score", "terms"])
 
     return judge("text")
