@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.operators.indexing import broadcast_if_small
 
 
 def apply_corrections(df: DataFrame, patches: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -15,7 +14,7 @@ def apply_corrections(df: DataFrame, patches: DataFrame, key: str, columns: list
     broadcast only after its size is checked; otherwise it is shuffle-joined.
     """
     p = patches.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_patched", F.lit(True))
-    j = df.join(broadcast_if_small(p), key, "left")
+    j = df.join(p, key, "left")
     for c in columns:
         j = j.withColumn(c, F.when(F.col("_patched") & F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)))
     return j.withColumn("patched", F.coalesce(F.col("_patched"), F.lit(False))).drop(*[f"_new_{c}" for c in columns], "_patched")

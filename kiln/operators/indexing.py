@@ -1,4 +1,4 @@
-"""Distributed positions: global 0-based row index, index within groups, size-checked broadcast.
+"""Distributed positions: global 0-based row index and index within groups.
 
 A window without a partition clause runs on one task. Instead, rows are range-sorted (the
 range partitioner splits even a single huge group over many tasks), each task numbers its own
@@ -22,16 +22,6 @@ from kiln.session import checkpoint_root
 
 _LOW_BITS = (1 << 33) - 1
 
-# Largest row count of a side that may be broadcast after counting it.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows; otherwise leave it to a shuffle join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def global_index(df: DataFrame, order: list[Column | str], out: str = "idx") -> DataFrame:
     """Add ``out``: the 0-based position of each row in the total order ``order``.
@@ -60,18 +50,15 @@ def global_index(df: DataFrame, order: list[Column | str], out: str = "idx") ->
     )
 
 
-def index_within_groups(
-    df: DataFrame, groups: list[str], order: list[Column | str], out: str = "idx", max_groups: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def index_within_groups(df: DataFrame, groups: list[str], order: list[Column | str], out: str = "idx") -> DataFrame:
     """Add ``out``: 0-based position of each row inside its group under ``order``.
 
     Uses the global index over (groups, order) minus the group's first position. The group
-    start table is broadcast when its size is checked to be small, else shuffle-joined (adaptive
-    execution splits a hot group's partition in that join).
+    start table is joined as adaptive execution sees fit: broadcast if its bytes are few, else
+    shuffled, with a hot group's partition split.
     """
     indexed = global_index(df, [*groups, *order], out="_gidx")
     starts = indexed.groupBy(*groups).agg(F.min("_gidx").alias("_gstart"))
-    starts = broadcast_if_small(starts, max_groups)
     return (
         indexed.join(starts, groups, "inner")
         .withColumn(out, F.col("_gidx") - F.col("_gstart"))

@@ -18,8 +18,8 @@ from kiln.sources.tables import read_table
 
 PROFILED_COLUMNS = ["amount", "balance", "counterparty_name_len"]
 CODED_COLUMNS = ["channel", "summary_code", "counterparty_bank"]
-# A zero-filled (account x category) grid is only built for a category domain up to this size.
-MAX_CATEGORY_DOMAIN = 10_000
+# Categories held in one row while a zero-filled (account x category) grid is built.
+CATEGORIES_PER_ROW = 1_000
 
 LEDGER_COLUMNS = [
     "txn_id", "account_id", "counterparty", "direction", "amount", "balance", "counterparty_bank",
@@ -58,27 +58,19 @@ def flow_totals(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def category_domain(df: DataFrame, col: str, limit: int = MAX_CATEGORY_DOMAIN) -> DataFrame:
-    """Distinct non-null values of ``col``, checked to hold at most ``limit`` values."""
-    domain = df.where(F.col(col).isNotNull()).select(col).distinct()
-    n = domain.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values; a zero-filled grid over it is not built")
-    return domain
-
-
 def category_counts(events: DataFrame, key: str, col: str) -> DataFrame:
     """Rows per (key, category) over the whole category domain, 0 where the key never used it.
 
-    Counts are a two-key aggregate; the zero fill gives each key that has events one row per value
-    of the size-checked domain (a literal array exploded per key), then joins the counts.
+    Counts are a two-key aggregate. For the zero fill the domain is a table of numbered parts, each an
+    array of about CATEGORIES_PER_ROW values: every key meets every part, and the arrays are exploded.
     """
     counts = events.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("n_txn"))
     keys = events.select(key).distinct()
-    dtype = events.schema[col].dataType
-    values = [r[0] for r in category_domain(events, col).orderBy(col).collect()]  # at most MAX_CATEGORY_DOMAIN
-    domain = F.array(*[F.lit(v).cast(dtype) for v in values]) if values else F.array().cast(f"array<{dtype.simpleString()}>")
-    grid = keys.select(key, F.explode(domain).alias(col))
+    domain = events.where(F.col(col).isNotNull()).select(col).distinct()
+    n_parts = domain.count() // CATEGORIES_PER_ROW + 1
+    parts = domain.groupBy(F.pmod(F.xxhash64(col), F.lit(n_parts)).alias("_part")).agg(F.collect_list(col).alias("_values"))
+    numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_parts - 1).cast("bigint")))
+    grid = keys.select(key, numbers.alias("_part")).join(parts, "_part").select(key, F.explode("_values").alias(col))
     return grid.join(counts, [key, col], "left").select(
         key, col, F.coalesce("n_txn", F.lit(0).cast("bigint")).alias("n_txn")
     )
@@ -132,7 +124,7 @@ def risk_feature_table(accounts: DataFrame, ledger: DataFrame, flags: DataFrame)
     columns, channel counts, transaction count and opening-date parts, with the label (null = to score).
 
     Profiles are computed in long form (one row per account and column) and pivoted over the
-    fixed list of profiled columns; channel counts are pivoted over the size-checked channel domain.
+    fixed list of profiled columns; ``channel_counts`` holds the counts of all channels in sorted order.
     """
     codes = code_table(ledger, accounts)
     h, m, s = times.clock_parts("txn_time")
@@ -148,11 +140,12 @@ def risk_feature_table(accounts: DataFrame, ledger: DataFrame, flags: DataFrame)
     prof = column_profile(enriched, profiled)
     stats = ["mean_value", "std_value", "median_value", "n_distinct", "min_value", "max_value"]
     wide_prof = prof.groupBy("account_id").pivot("column_name", profiled).agg(*[F.first(x).alias(x.split("_")[0]) for x in stats])
-    channels = [r[0] for r in category_domain(ledger, "channel").orderBy("channel").collect()]
-    chan = (
-        ledger.where(F.col("channel").isNotNull()).groupBy("account_id").pivot("channel", channels).agg(F.count(F.lit(1)))
-        .select("account_id", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(f"channel_{i}") for i, c in enumerate(channels)])
+    by_channel = F.array_sort(F.collect_list(F.struct("channel", "n_txn")))
+    chan = category_counts(ledger.select("account_id", "channel"), "account_id", "channel").groupBy("account_id").agg(
+        F.transform(by_channel, lambda c: c["n_txn"]).alias("channel_counts")
     )
+    n_channels = ledger.select(F.count_distinct("channel")).first()[0]
+    no_channels = F.array_repeat(F.lit(0).cast("bigint"), n_channels)
     count = ledger.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_txn"))
     static = accounts.select(
         "account_id", "gender", "age",
@@ -168,7 +161,7 @@ def risk_feature_table(accounts: DataFrame, ledger: DataFrame, flags: DataFrame)
         .join(count, "account_id", "left")
         .join(flags.select("account_id", "label"), "account_id", "left")
     )
-    return table
+    return table.withColumn("channel_counts", F.coalesce("channel_counts", no_channels))
 
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)

@@ -19,8 +19,8 @@ def account_training_table(spark: SparkSession, data_dir: str) -> tuple[DataFram
     table = risk_feature_table(
         read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "account_flags")
     )
-    names = [c for c in table.columns if c not in ("account_id", "label")]
-    return feature_vector(table, names), names
+    names = [c for c in table.columns if c not in ("account_id", "label", "channel_counts")]
+    return feature_vector(table, names, ["channel_counts"]), names
 
 
 def flag_unlabelled_accounts(spark: SparkSession, data_dir: str, k: int = 5, params: dict | None = None,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions import literals, text
 from kiln.operators import spans as SP
-from kiln.operators.indexing import broadcast_if_small, global_index, snake_fold
+from kiln.operators.indexing import global_index, snake_fold
 from kiln.sources.ingest import dataset_tag, ingest, split_valid, write_table
 from kiln.sources.tables import read_table
 from kiln.session import output_dir
@@ -84,7 +84,7 @@ def note_folds(examples: DataFrame, k: int = 5) -> DataFrame:
 
 def examples(ann: DataFrame, concepts: DataFrame, notes: DataFrame) -> DataFrame:
     """Annotations joined to concept text and note text (left), with note group folds."""
-    c = broadcast_if_small(concepts.select("feature_num", "case_num", "feature_text"))
+    c = concepts.select("feature_num", "case_num", "feature_text")
     j = ann.join(c, ["feature_num", "case_num"], "left").join(notes.select("pn_num", "case_num", "pn_history"), ["pn_num", "case_num"], "left")
     folds = note_folds(j)
     return j.join(folds, "pn_num", "left").select(

@@ -24,3 +24,11 @@ def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return path[:-1] + "[" + path[-1] + "]"
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, in whatever store Spark reaches it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from kiln.functions import times
 from kiln.session import output_dir
 from kiln.sources.ingest import dataset_tag
-from kiln.sources.tables import read_table, stream_path
+from kiln.sources.tables import path_exists, read_table, stream_path
 from kiln.streaming.upsert import upsert_partitions
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Files in one micro-batch, so that a backlog is worked off in few large batches.
+FILES_PER_BATCH = 1_000
+
 
 def _use_rocksdb(spark: SparkSession) -> None:
     """Large per-key state belongs in RocksDB rather than the JVM heap (a no-op once state exists)."""
@@ -29,7 +32,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def run_daily_views(spark: SparkSession, source: str, schema, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_daily_views(spark: SparkSession, source: str, schema, root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     _use_rocksdb(spark)
     raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     tagged = raw.withColumn("view_date", times.minute_date("acs_tm"))
@@ -46,9 +49,13 @@ def run_daily_views(spark: SparkSession, source: str, schema, root: str, max_fil
     )
     pages_path, days_path = f"{root}/day_pages", f"{root}/daily_views"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        batch = changed.persist()  # several actions read it; the stateful aggregate runs once
+        if not batch.isEmpty():
+            update_days(batch)
+        batch.unpersist()
+
+    def update_days(batch: DataFrame) -> None:
         touched = upsert_partitions(batch, pages_path, ["cust_wid", "view_date", "page_id"], "view_date")
         pages = batch.sparkSession.read.parquet(pages_path).where(F.col("view_date").isin(touched))
         days = pages.groupBy("cust_wid", "view_date").agg(
@@ -60,6 +67,8 @@ def run_daily_views(spark: SparkSession, source: str, schema, root: str, max_fil
          .option("checkpointLocation", f"{root}/_checkpoints/day_pages").trigger(availableNow=True).start())
     q.awaitTermination()
     q_bad.awaitTermination()
+    if not path_exists(spark, days_path):  # no valid row has arrived yet
+        return spark.createDataFrame([], "cust_wid string, view_date date, n_views bigint, n_pages bigint")
     return spark.read.parquet(days_path).select("cust_wid", "view_date", "n_views", "n_pages")
 
 

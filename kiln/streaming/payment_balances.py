@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from kiln.functions import times
 from kiln.session import output_dir
 from kiln.sources.ingest import dataset_tag
-from kiln.sources.tables import read_table, stream_path
-from kiln.streaming.daily_views import _use_rocksdb
+from kiln.sources.tables import path_exists, read_table, stream_path
+from kiln.streaming.daily_views import FILES_PER_BATCH, _use_rocksdb
 from kiln.streaming.upsert import upsert_partitions
 
 BUCKETS = 64
 
 
-def run_payment_balances(spark: SparkSession, source: str, schema, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_payment_balances(spark: SparkSession, source: str, schema, root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     _use_rocksdb(spark)
     raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     amt = F.col("trx_amt")
@@ -32,14 +32,17 @@ def run_payment_balances(spark: SparkSession, source: str, schema, root: str, ma
     )
     path = f"{root}/balances"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert_partitions(batch.withColumn("bucket", F.pmod(F.xxhash64("cust_wid"), F.lit(BUCKETS))), path, ["cust_wid"], "bucket")
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        batch = changed.withColumn("bucket", F.pmod(F.xxhash64("cust_wid"), F.lit(BUCKETS))).persist()
+        if not batch.isEmpty():
+            upsert_partitions(batch, path, ["cust_wid"], "bucket")
+        batch.unpersist()
 
     q = (totals.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{root}/_checkpoints/balances").trigger(availableNow=True).start())
     q.awaitTermination()
+    if not path_exists(spark, path):  # no payment has arrived yet
+        return spark.createDataFrame([], totals.schema)
     return spark.read.parquet(path).select("cust_wid", "n_trx", "pos_sum", "neg_sum", "last_tm")
 
 

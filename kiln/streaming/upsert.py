@@ -11,27 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A micro-batch may touch at most this many target partitions (they are listed on the driver).
-MAX_TOUCHED_PARTITIONS = 100_000
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+from kiln.sources.tables import path_exists
 
 
 def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition: str) -> list:
     """Replace rows of ``batch``'s keys in the table at ``path``, rewriting only touched partitions.
 
-    Keys are matched null-safely. Returns the touched partition values.
+    Keys are matched null-safely. Returns the touched partition values: one for each folder that is
+    rewritten, all of which Spark's driver lists for the write anyway.
     """
     spark = batch.sparkSession
-    touched = [r[0] for r in batch.select(partition).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("micro-batch touches too many partitions; lower maxFilesPerTrigger")
-    if _exists(spark, path):
+    touched = [r[0] for r in batch.select(partition).distinct().collect()]
+    if path_exists(spark, path):
         current = spark.read.parquet(path).where(F.col(partition).isin(touched))
         cond = None
         for k in keys:

@@ -8,6 +8,7 @@ from pyspark.sql import Row
 from kiln.operators.encoders import downcast_report, sorted_codes
 from kiln.plans import risk as R
 from kiln.plans import risk_sql as S
+from kiln.sources.tables import read_table
 from tests.oracle import assert_same, duck_connection
 
 CASES = [
@@ -68,3 +69,18 @@ def test_category_counts_zero_fill_with_null_categories(spark):
 def test_category_counts_empty_domain(spark):
     events = spark.createDataFrame([("a", None)], "account_id string, channel string")
     assert R.category_counts(events, "account_id", "channel").count() == 0
+
+
+def test_category_counts_of_many_categories(spark):
+    events = spark.range(12_000).selectExpr("if(id % 3 = 0, 'a', 'b') AS account_id", "concat('c', id) AS channel")
+    got = R.category_counts(events, "account_id", "channel")
+    assert got.groupBy("account_id").agg({"n_txn": "sum", "channel": "count"}).orderBy("account_id").collect() == [
+        ("a", 4_000, 12_000), ("b", 8_000, 12_000)
+    ]
+
+
+def test_risk_features_hold_all_channels_of_every_account(spark, mid_dir):
+    table = R.account_risk_features(spark, mid_dir).select("account_id", "n_txn", "channel_counts").collect()
+    n_channels = read_table(spark, mid_dir, "ledger").where("channel IS NOT NULL").select("channel").distinct().count()
+    assert {len(r.channel_counts) for r in table} == {n_channels}
+    assert all(sum(r.channel_counts) <= (r.n_txn or 0) for r in table) and any(sum(r.channel_counts) for r in table)

@@ -114,3 +114,19 @@ def test_training_partitions_follow_corpus_size(spark, monkeypatch):
     assert TV.training_partitions(sentences, "pages") == min(4, spark.sparkContext.defaultParallelism)
     monkeypatch.setattr(TV, "TOKENS_PER_PARTITION", 10_000)
     assert TV.training_partitions(sentences, "pages") == 1
+
+
+def test_page_vectors_learn_across_midnight(spark):
+    """With one view a day, pages meet only across midnight; those of one customer group still end up close together."""
+    from kiln.plans.behaviour_models import sequence_vectors
+
+    rng = np.random.default_rng(3)
+    rows = [(f"{g}-{c}", f"{g}{int(rng.integers(0, 4))}", f"2024-01-{d:02d} 12:00") for g in "xy" for c in range(60) for d in range(1, 21)]
+    rows += [(f"only {g}{k}", f"{g}{k}", "2024-01-01 12:00") for g in "xy" for k in range(4)]
+    views = spark.createDataFrame(rows, "cust_wid string, page_id string, acs_tm string")
+    pooled = {r.cust_wid: np.array(r.vec) for r in sequence_vectors(views, dim=16).collect()}
+    assert len(pooled) == 128
+    page = {c[5:]: v / np.linalg.norm(v) for c, v in pooled.items() if c.startswith("only")}
+    same = [page[a] @ page[b] for a in page for b in page if a < b and a[0] == b[0]]
+    other = [page[a] @ page[b] for a in page for b in page if a[0] < b[0]]
+    assert np.mean(same) > np.mean(other) + 0.2
