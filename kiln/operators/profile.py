@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.operators.indexing import global_index
+from kiln.operators.windows import prefix_sums
 
 
 def unpivot_numeric(df: DataFrame, keys: list[str], columns: list[str], name: str = "column_name", value: str = "value") -> DataFrame:
@@ -14,29 +14,19 @@ def unpivot_numeric(df: DataFrame, keys: list[str], columns: list[str], name: st
     return wide.unpivot(keys, columns, name, value)
 
 
-def exact_median(long: DataFrame, groups: list[str], value: str = "value", out: str = "median_value") -> DataFrame:
-    """Exact median of the non-null ``value`` per group (mean of the two middle values for even counts).
+def value_ranks(long: DataFrame, groups: list[str], value: str = "value") -> DataFrame:
+    """Exact median and distinct count of the non-null ``value`` per group (mean of the two middle values for even counts).
 
-    The values are range-sorted by (groups, value) so a huge group spans many tasks, numbered
-    with the global index, and only the one or two middle positions per group are joined back
-    on that unique position - no task ever holds a whole group.
+    Equal values are counted first. The counts are summed up in value order over range partitions, so a
+    huge group spans many tasks, and the values that hold the one or two middle positions give the median.
     """
-    vals = long.where(F.col(value).isNotNull()).select(*groups, value)
-    indexed = global_index(vals, [*groups, value], out="_pos")
-    bounds = indexed.groupBy(*groups).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted = bounds.select(
-        *groups,
-        F.explode(
-            F.array_distinct(
-                F.array(
-                    (F.col("_start") + F.floor((F.col("_n") - 1) / 2)).cast("bigint"),
-                    (F.col("_start") + F.floor(F.col("_n") / 2)).cast("bigint"),
-                )
-            )
-        ).alias("_pos"),
-    )
-    middle = indexed.select("_pos", value).join(wanted, "_pos")
-    return middle.groupBy(*groups).agg(F.avg(value).alias(out))
+    counts = long.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = prefix_sums(counts, groups, [value], ["_n"])
+    sizes = placed.groupBy(*groups).agg(F.sum("_n").alias("_all"), F.count(F.lit(1)).alias("n_distinct"))
+    upto = F.col("_n_before") + F.col("_n")
+    holds = lambda position: (F.col("_n_before") <= position) & (position < upto)
+    middle = holds(F.floor((F.col("_all") - 1) / 2)) | holds(F.floor(F.col("_all") / 2))
+    return placed.join(sizes, groups).where(middle).groupBy(*groups).agg(F.avg(value).alias("median_value"), F.first("n_distinct").alias("n_distinct"))
 
 
 def profile_columns(long: DataFrame, groups: list[str], value: str = "value") -> DataFrame:
@@ -52,14 +42,8 @@ def profile_columns(long: DataFrame, groups: list[str], value: str = "value") ->
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
     )
-    distinct = (
-        long.where(v.isNotNull()).groupBy(*groups, value).agg(F.lit(1).alias("_one"))
-        .groupBy(*groups).agg(F.count(F.lit(1)).alias("n_distinct"))
-    )
-    median = exact_median(long, groups, value)
     return (
-        basic.join(median, groups, "left")
-        .join(distinct, groups, "left")
+        basic.join(value_ranks(long, groups, value), groups, "left")
         .select(
             *groups, "mean_value", "std_value", "median_value",
             F.coalesce("n_distinct", F.lit(0).cast("bigint")).alias("n_distinct"),

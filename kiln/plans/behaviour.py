@@ -8,7 +8,7 @@ take and return DataFrames so they can be reused on other logs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions import times
@@ -197,6 +197,32 @@ def first_views(views: DataFrame) -> DataFrame:
     )
 
 
+def view_visits(views: DataFrame, max_gap: int = GAP_THRESHOLD_SECONDS) -> DataFrame:
+    """One row per visit: a run of a customer's views with no more than ``max_gap`` seconds between them.
+
+    Visits are numbered over the customer's different minutes, of which there are few however often
+    each was used; views then look up the visit of their minute.
+    """
+    v = parse_views(views.select("cust_wid", "page_id", "acs_tm"))
+    in_order = Window.partitionBy("cust_wid").orderBy("epoch")
+    opens = F.coalesce(F.col("epoch") - F.lag("epoch").over(in_order) > max_gap, F.lit(False)).cast("bigint")
+    minutes = v.select("cust_wid", "epoch").distinct().withColumn("_opens", opens)
+    numbered = minutes.select("cust_wid", "epoch", F.sum("_opens").over(in_order).alias("session_no"))
+    return v.join(numbered, ["cust_wid", "epoch"]).groupBy("cust_wid", "session_no").agg(
+        F.min("view_ts").alias("start_ts"), F.max("view_ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("n_views"), F.count_distinct("page_id").alias("n_pages"),
+    )
+
+
+def activity_log(views: DataFrame, payments: DataFrame) -> DataFrame:
+    """Views and payments as one log of coded events, with times as they were recorded."""
+    return views.select(
+        F.lit("view").alias("log"), "cust_wid", F.col("page_id").alias("code"), F.lit(None).cast("double").alias("amount"), F.col("acs_tm").alias("event_tm")
+    ).unionByName(payments.select(
+        F.lit("payment").alias("log"), "cust_wid", F.col("trx_cd").alias("code"), F.col("trx_amt").alias("amount"), F.col("trx_tm").alias("event_tm")
+    ))
+
+
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 def customer_view_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +240,11 @@ def view_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_gap_rows(read_table(spark, data_dir, "page_views"))
 
 
+def view_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each customer: runs of views that are at most an hour apart."""
+    return view_visits(read_table(spark, data_dir, "page_views"))
+
+
 def daypart_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, views at night (21-7h), morning (8-11h), noon (12-14h) and afternoon (15-20h)."""
     return daypart_counts(read_table(spark, data_dir, "page_views"))

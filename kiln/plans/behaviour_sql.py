@@ -149,3 +149,11 @@ PAGE_VIEW_INGEST_SQL = f"""
 WITH v AS ({_VALID_VIEWS})
 SELECT cust_wid, page_id, ts::TIMESTAMP AS view_ts, ts::DATE AS view_date FROM v
 """
+
+VIEW_SESSIONS_SQL = f"""
+WITH v AS ({_VALID_VIEWS}),
+g AS (SELECT cust_wid, page_id, ts, epoch(ts) - lag(epoch(ts)) OVER (PARTITION BY cust_wid ORDER BY ts) > 3600 AS opens FROM v),
+s AS (SELECT cust_wid, page_id, ts, count(*) FILTER (WHERE opens) OVER (PARTITION BY cust_wid ORDER BY ts) AS session_no FROM g)
+SELECT cust_wid, session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_views, count(DISTINCT page_id) AS n_pages
+FROM s GROUP BY cust_wid, session_no
+"""

@@ -50,6 +50,32 @@ def explode_pairs(train: DataFrame, test: DataFrame) -> DataFrame:
     return tr.unionByName(te)
 
 
+def shared_coauthors(train: DataFrame, test: DataFrame, papers: DataFrame) -> DataFrame:
+    """Per (split, author, paper), the paper's co-authors and how many of the author's other papers they are on.
+
+    Papers are numbered within their author's list. For each co-author, 64-bit words mark the papers that name them;
+    a paper's words are combined over its co-authors and their bits counted, so that papers are never paired.
+    """
+    plain = lambda name: F.replace(F.lower(name), F.lit("-"), F.lit(""))
+    lists = train.select(F.lit("train").alias("split"), "author_id", "name", F.concat("normal_data", "outliers").alias("papers")).unionByName(
+        test.select(F.lit("test").alias("split"), "author_id", "name", "papers"))
+    lists = lists.withColumn("papers", F.array_distinct("papers"))
+    pairs = lists.select("split", "author_id", plain("name").alias("_own"), F.size("papers").alias("_size"), F.posexplode("papers").alias("_at", "paper_id"))
+    names = papers.select("paper_id", F.array_distinct(F.transform("authors", lambda a: plain(a["name"]))).alias("_names"))
+    pairs = pairs.join(names, "paper_id", "left").withColumn("_names", F.filter("_names", lambda n: (n != "") & ~n.eqNullSafe(F.col("_own"))))
+    author, paper = ["split", "author_id"], ["split", "author_id", "_at"]
+    named = pairs.select(*paper, F.explode("_names").alias("_name"))
+    marks = named.groupBy(*author, "_name", F.floor(F.col("_at") / 64).alias("_word")).agg(F.expr("bit_or(shiftleft(1L, _at % 64))").alias("_bits"))
+    met = named.join(marks, [*author, "_name"])
+    shared = met.groupBy(*paper, "_name").agg(F.sum(F.bit_count("_bits")).alias("_n")).groupBy(*paper).agg(F.count_if(F.col("_n") > 1).cast("int").alias("shared"))
+    linked = met.groupBy(*paper, "_word").agg(F.bit_or("_bits").alias("_bits")).groupBy(*paper).agg((F.sum(F.bit_count("_bits")) - 1).cast("int").alias("linked"))
+    n_linked = F.coalesce("linked", F.lit(0))
+    return pairs.join(shared, paper, "left").join(linked, paper, "left").select(
+        *author, "paper_id", F.coalesce(F.array_size("_names"), F.lit(0)).alias("n_coauthors"), n_linked.alias("n_linked_papers"),
+        F.coalesce("shared", F.lit(0)).alias("n_shared_coauthors"), F.try_divide(n_linked, F.col("_size") - 1).alias("linked_share"),
+    )
+
+
 def class_balance(train: DataFrame) -> DataFrame:
     agg = train.agg(
         F.sum(F.size("normal_data")).cast("bigint").alias("n_normal"),
@@ -232,6 +258,11 @@ def membership_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pairs(spark, data_dir)
 
 
+def coauthor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each author-paper pair, how many of the author's other papers share a co-author with it."""
+    return shared_coauthors(*[read_table(spark, data_dir, t) for t in ("train_authors", "test_authors", "papers")])
+
+
 def membership_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of correct and wrong assignments over the labelled authors."""
     return class_balance(read_table(spark, data_dir, "train_authors"))

@@ -150,3 +150,18 @@ SELECT paper_id,
             ELSE array_to_string(list_transform(authors, lambda a: replace(a.org, ' ', '_')), ' ') END AS org_text
 FROM papers
 """
+
+COAUTHOR_OVERLAP_SQL = f"""
+WITH own AS (SELECT 'train' AS split, author_id, replace(lower(name), '-', '') AS own FROM train_authors
+             UNION ALL SELECT 'test', author_id, replace(lower(name), '-', '') FROM test_authors),
+p AS (SELECT DISTINCT split, author_id, paper_id FROM ({PAIRS})),
+a AS (SELECT DISTINCT paper_id, replace(lower(x.name), '-', '') AS name FROM (SELECT paper_id, unnest(authors) AS x FROM papers)),
+c AS (SELECT p.*, a.name FROM p JOIN own USING (split, author_id) JOIN a USING (paper_id) WHERE a.name <> '' AND a.name <> own),
+m AS (SELECT c.split, c.author_id, c.paper_id, count(DISTINCT c.name) AS shared, count(DISTINCT d.paper_id) AS linked
+      FROM c JOIN c d ON d.split = c.split AND d.author_id = c.author_id AND d.name = c.name AND d.paper_id <> c.paper_id GROUP BY ALL),
+n AS (SELECT split, author_id, paper_id, count(*) AS n FROM c GROUP BY ALL)
+SELECT p.split, p.author_id, p.paper_id, coalesce(n.n, 0) AS n_coauthors, coalesce(m.linked, 0) AS n_linked_papers,
+       coalesce(m.shared, 0) AS n_shared_coauthors,
+       coalesce(m.linked, 0) / nullif(count(*) OVER (PARTITION BY p.split, p.author_id) - 1, 0) AS linked_share
+FROM p LEFT JOIN n USING (split, author_id, paper_id) LEFT JOIN m USING (split, author_id, paper_id)
+"""

@@ -13,7 +13,8 @@ from kiln.functions import times
 from kiln.operators.aggregates import conditional_sum
 from kiln.operators.encoders import apply_codes, categorical_long, downcast_report, sorted_codes
 from kiln.operators.profile import profile_columns, unpivot_numeric
-from kiln.sources.ingest import ingest, split_valid
+from kiln.sources.ingest import dataset_tag, ingest, split_valid, write_table
+from kiln.session import output_dir
 from kiln.sources.tables import read_table
 
 PROFILED_COLUMNS = ["amount", "balance", "counterparty_name_len"]
@@ -81,6 +82,64 @@ def column_profile(ledger: DataFrame, columns: list[str]) -> DataFrame:
     return profile_columns(long, ["account_id", "column_name"])
 
 
+def code_profile(ledger: DataFrame) -> DataFrame:
+    """Column profiles of the ledger's categories, dates and times as sorted codes, and of their time and date parts."""
+    h, m, s = times.clock_parts("txn_time")
+    timed = ledger.withColumn("txn_time", F.when(h.isNotNull(), F.col("txn_time")))
+    coded = ["counterparty", "counterparty_bank", "summary_code", "txn_date", "txn_time"]
+    values = timed.select("account_id", *[F.col(c).cast("string").alias(c) for c in coded]).unpivot("account_id", coded, "column_name", "text")
+    codes = sorted_codes(values, value="text")
+    by_code = values.join(codes, ["column_name", "text"], "left").select("account_id", "column_name", F.col("code").cast("double").alias("value"))
+    d = F.col("txn_date")
+    parts = {"txn_hour": h, "txn_minute": m, "txn_second": s, "txn_month": F.month(d), "txn_day": F.dayofmonth(d), "txn_weekday": times.weekday_monday0(d)}
+    by_part = unpivot_numeric(ledger.select("account_id", *[p.alias(c) for c, p in parts.items()]), ["account_id"], list(parts))
+    return profile_columns(by_code.unionByName(by_part), ["account_id", "column_name"])
+
+
+def flagged_exposure(accounts: DataFrame, ledger: DataFrame, flags: DataFrame) -> DataFrame:
+    """Money that each account moves to and from other accounts that are flagged; copies of a transaction count once."""
+    flagged = flags.where("label = 1").select(F.col("account_id").alias("counterparty"), F.lit(True).alias("_flagged"))
+    txns = ledger.select("txn_id", "account_id", "counterparty", "direction", F.coalesce("amount", F.lit(0.0)).alias("amount"))
+    exposed = F.col("_flagged").isNotNull() & (F.col("counterparty") != F.col("account_id"))
+    flows = (
+        txns.dropDuplicates(["txn_id"]).join(flagged, "counterparty", "left").withColumn("_exposed", exposed)
+        .groupBy("account_id").agg(
+            F.sum(F.when(F.col("_exposed") & (F.col("direction") == 1), F.col("amount")).otherwise(0.0)).alias("flagged_in"),
+            F.sum(F.when(F.col("_exposed") & (F.col("direction") == 0), F.col("amount")).otherwise(0.0)).alias("flagged_out"),
+            F.count_distinct(F.when(F.col("_exposed"), F.col("counterparty"))).alias("n_flagged_parties"),
+            F.sum("amount").alias("_total"),
+        )
+    )
+    return accounts.select("account_id").join(flows, "account_id", "left").select(
+        "account_id", F.coalesce("flagged_in", F.lit(0.0)).alias("flagged_in"), F.coalesce("flagged_out", F.lit(0.0)).alias("flagged_out"),
+        F.coalesce("n_flagged_parties", F.lit(0).cast("bigint")).alias("n_flagged_parties"),
+        F.try_divide(F.col("flagged_in") + F.col("flagged_out"), F.col("_total")).alias("flagged_share"),
+    )
+
+
+def compact(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ledger with its integers in the narrowest types and one 0/1 column per channel, and the bytes that this saves.
+
+    Channels become columns, so their names are read first. The second table has one row per source column with the bytes
+    of its values before and after; many channels can take more than their codes did.
+    """
+    integers = ["direction", "counterparty_name_len"]
+    types = {r.column_name: r.narrow_type or "tinyint" for r in downcast_report(ledger, "ledger", integers).collect()}
+    channels = [r.channel for r in ledger.where("channel IS NOT NULL").select("channel").distinct().orderBy("channel").collect()]
+    flags = [F.coalesce(F.col("channel") == c, F.lit(False)).cast("tinyint").alias(f"channel_{c}") for c in channels]
+    narrow = [F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in ledger.columns if c != "channel"]
+    width = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(dict(ledger.dtypes)[c]).alias("type_before"), F.lit(types[c]).alias("type_after"),
+                 (F.count(c) * width[dict(ledger.dtypes)[c]]).alias("bytes_before"), (F.count(c) * width[types[c]]).alias("bytes_after"))
+        for c in integers
+    ]
+    rows.append(F.struct(F.lit("channel").alias("column_name"), F.lit("string").alias("type_before"), F.lit(f"{len(channels)} x tinyint").alias("type_after"),
+                         F.coalesce(F.sum(F.octet_length("channel")), F.lit(0)).cast("bigint").alias("bytes_before"), (F.count(F.lit(1)) * len(channels)).alias("bytes_after")))
+    report = ledger.agg(F.array(*rows).alias("r")).select(F.inline("r"))
+    return ledger.select(*narrow, *flags), report.withColumn("bytes_saved", F.col("bytes_before") - F.col("bytes_after"))
+
+
 def time_parts(ledger: DataFrame) -> DataFrame:
     h, m, s = times.clock_parts("txn_time")
     d = F.col("txn_date")
@@ -188,6 +247,23 @@ def account_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(read_table(spark, data_dir, "ledger"), PROFILED_COLUMNS)
 
 
+def account_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of account_column_profile for coded ledger columns and for time and date parts."""
+    return code_profile(read_table(spark, data_dir, "ledger"))
+
+
+def flagged_counterparty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, how much of its money moves to and from other accounts that are already flagged."""
+    return flagged_exposure(*[read_table(spark, data_dir, t) for t in ("accounts", "ledger", "account_flags")])
+
+
+def compact_ledger(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the ledger in narrow types with a 0/1 column per channel and report the bytes saved per column."""
+    table, report = compact(read_table(spark, data_dir, "ledger"))
+    write_table(table, out_root or output_dir(spark, f"compact_ledger/{dataset_tag(data_dir)}"))
+    return report
+
+
 def ledger_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, minute and second of the transaction time and month, day and weekday of its date."""
     return time_parts(read_table(spark, data_dir, "ledger"))

@@ -105,3 +105,38 @@ SELECT i.account_id,
 FROM ids i LEFT JOIN account_flags f ON f.account_id = i.account_id
 WHERE i.account_id IS NOT NULL
 """
+
+_CODED = "".join(
+    f"UNION ALL SELECT account_id, '{c}', CASE WHEN {v} IS NOT NULL THEN dense_rank() OVER (ORDER BY {v} NULLS LAST) - 1 END FROM ledger\n"
+    for c, v in [("counterparty", "counterparty"), ("counterparty_bank", "counterparty_bank"), ("summary_code", "summary_code"),
+                 ("txn_date", "txn_date"), ("txn_time", f"(CASE WHEN {_CLOCK_OK} THEN txn_time END)")]
+)
+
+ACCOUNT_CODE_PROFILE_SQL = f"""
+WITH t AS (SELECT account_id, txn_date, CASE WHEN {_CLOCK_OK} THEN txn_time END AS t FROM ledger),
+l AS (
+  SELECT account_id, 'txn_hour' AS column_name, TRY_CAST(substr(t, 1, 2) AS DOUBLE) AS value FROM t
+  UNION ALL SELECT account_id, 'txn_minute', TRY_CAST(substr(t, 4, 2) AS DOUBLE) FROM t
+  UNION ALL SELECT account_id, 'txn_second', TRY_CAST(substr(t, 7, 2) AS DOUBLE) FROM t
+  UNION ALL SELECT account_id, 'txn_month', month(txn_date) FROM t
+  UNION ALL SELECT account_id, 'txn_day', day(txn_date) FROM t
+  UNION ALL SELECT account_id, 'txn_weekday', isodow(txn_date) - 1 FROM t
+  {_CODED}
+)
+SELECT account_id, column_name, avg(value) AS mean_value, stddev_samp(value) AS std_value,
+       median(value) AS median_value, count(DISTINCT value) AS n_distinct,
+       min(value) AS min_value, max(value) AS max_value
+FROM l GROUP BY account_id, column_name
+"""
+
+FLAGGED_COUNTERPARTY_EXPOSURE_SQL = """
+WITH t AS (SELECT txn_id, any_value(account_id) AS account_id, any_value(counterparty) AS party,
+                  any_value(direction) AS direction, coalesce(any_value(amount), 0) AS amount FROM ledger GROUP BY txn_id),
+x AS (SELECT *, party <> account_id AND party IN (SELECT account_id FROM account_flags WHERE label = 1) AS exposed FROM t),
+s AS (SELECT account_id, coalesce(sum(amount) FILTER (WHERE exposed AND direction = 1), 0) AS i,
+             coalesce(sum(amount) FILTER (WHERE exposed AND direction = 0), 0) AS o,
+             count(DISTINCT party) FILTER (WHERE exposed) AS n, sum(amount) AS total FROM x GROUP BY account_id)
+SELECT a.account_id, coalesce(i, 0) AS flagged_in, coalesce(o, 0) AS flagged_out, coalesce(n, 0) AS n_flagged_parties,
+       (i + o) / nullif(total, 0) AS flagged_share
+FROM accounts a LEFT JOIN s ON s.account_id = a.account_id
+"""

@@ -10,6 +10,7 @@ from kiln.plans import behaviour_sql as S
 from tests.oracle import assert_same, duck_connection
 
 CASES = [
+    (B.view_sessions, S.VIEW_SESSIONS_SQL),
     (B.page_view_ingest, S.PAGE_VIEW_INGEST_SQL),
     (B.customer_view_features, S.CUSTOMER_VIEW_FEATURES_SQL),
     (B.customer_payment_features, S.CUSTOMER_PAYMENT_FEATURES_SQL),

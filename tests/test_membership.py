@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duck_connection
 
 CASES = [
     (M.membership_pairs, S.MEMBERSHIP_PAIRS_SQL),
+    (M.coauthor_overlap, S.COAUTHOR_OVERLAP_SQL),
     (M.membership_class_balance, S.MEMBERSHIP_CLASS_BALANCE_SQL),
     (M.paper_ingest, S.PAPER_INGEST_SQL),
     (M.paper_text_features, S.PAPER_TEXT_FEATURES_SQL),

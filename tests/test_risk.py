@@ -8,6 +8,8 @@ from pyspark.sql import Row
 from kiln.operators.encoders import downcast_report, sorted_codes
 from kiln.plans import risk as R
 from kiln.plans import risk_sql as S
+from kiln.plans.integrity import reference_integrity
+from kiln.plans.integrity_sql import REFERENCE_INTEGRITY_SQL
 from kiln.sources.tables import read_table
 from tests.oracle import assert_same, duck_connection
 
@@ -16,6 +18,9 @@ CASES = [
     (R.account_flow_totals, S.ACCOUNT_FLOW_TOTALS_SQL),
     (R.account_channel_counts, S.ACCOUNT_CHANNEL_COUNTS_SQL),
     (R.account_column_profile, S.ACCOUNT_COLUMN_PROFILE_SQL),
+    (R.account_code_profile, S.ACCOUNT_CODE_PROFILE_SQL),
+    (R.flagged_counterparty_exposure, S.FLAGGED_COUNTERPARTY_EXPOSURE_SQL),
+    (reference_integrity, REFERENCE_INTEGRITY_SQL),
     (R.ledger_time_parts, S.LEDGER_TIME_PARTS_SQL),
     (R.category_codes, S.CATEGORY_CODES_SQL),
     (R.integer_downcast_report, S.INTEGER_DOWNCAST_REPORT_SQL),
@@ -51,10 +56,10 @@ def test_sorted_codes_numeric_strings_and_downcast(spark):
 
 
 def test_median_even_and_odd(spark):
-    from kiln.operators.profile import exact_median
+    from kiln.operators.profile import value_ranks
 
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 10.0), ("a", 2.0), ("b", 5.0), ("b", None)], "g string, value double")
-    got = {r.g: r.median_value for r in exact_median(df, ["g"]).collect()}
+    got = {r.g: r.median_value for r in value_ranks(df, ["g"]).collect()}
     assert got == {"a": 2.5, "b": 5.0}
 
 
@@ -84,3 +89,12 @@ def test_risk_features_hold_all_channels_of_every_account(spark, mid_dir):
     n_channels = read_table(spark, mid_dir, "ledger").where("channel IS NOT NULL").select("channel").distinct().count()
     assert {len(r.channel_counts) for r in table} == {n_channels}
     assert all(sum(r.channel_counts) <= (r.n_txn or 0) for r in table) and any(sum(r.channel_counts) for r in table)
+
+
+def test_compact_ledger_keeps_every_value(spark):
+    rows = [("t1", 1, 300, "A"), ("t2", 0, 5, None), ("t3", 0, None, "B")]
+    ledger = spark.createDataFrame(rows, "txn_id string, direction int, counterparty_name_len int, channel string")
+    table, report = R.compact(ledger)
+    assert dict(table.dtypes) == {"txn_id": "string", "direction": "tinyint", "counterparty_name_len": "smallint", "channel_A": "tinyint", "channel_B": "tinyint"}
+    assert sorted(map(tuple, table.collect()), key=str) == [("t1", 1, 300, 1, 0), ("t2", 0, 5, 0, 0), ("t3", 0, None, 0, 1)]
+    assert {r.column_name: r.bytes_saved for r in report.collect()} == {"direction": 9, "counterparty_name_len": 4, "channel": -4}
