@@ -22,6 +22,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, columns:
 
     ``columns`` keeps a subset (the scan then parses only those). ``multiline`` reads quoted fields
     that hold line breaks, as free-text notes do; such files are parsed one file per task.
+    An empty field is null, a quoted empty one is an empty text.
     """
     reader = (
         spark.read.option("header", True)
@@ -31,6 +32,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, columns:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "\0")
         .option("mode", "PERMISSIVE")
         .schema(schema)
     )
@@ -75,6 +77,19 @@ def read_keyed_json(spark: SparkSession, path: str, value_schema: StructType | s
     return rows.select(key, "_rec.*")
 
 
+def read_keyed_json_lines(spark: SparkSession, path: str, value_schema: str, key: str = "id") -> DataFrame:
+    """One JSON object ``{key value: record}`` with an entry on each line becomes one row per key, as in read_keyed_json.
+
+    The outer braces stand on lines of their own. Line breaks inside texts are escaped in JSON, so every line can be
+    read alone, and an object of any size is split over many tasks. A line that is no entry fails the job.
+    """
+    line = F.trim("value")
+    entry = F.concat(F.lit("{"), F.regexp_replace(line, r",\z", ""), F.lit("}"))
+    entries = spark.read.text(path).where(~line.isin("", "{", "}"))
+    parsed = F.from_json(entry, f"map<string,{value_schema}>", {"mode": "FAILFAST"})
+    return entries.select(F.explode(parsed).alias(key, "_rec")).select(key, "_rec.*")
+
+
 def _arrow_files(path: str) -> list[str]:
     if os.path.isdir(path):
         found = sorted(glob.glob(os.path.join(path, "*.arrow")) + glob.glob(os.path.join(path, "*.feather")))

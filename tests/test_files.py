@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.ipc as ipc
 from pyspark.sql import functions as F
 
-from kiln.sources.files import read_arrow_files, read_csv, read_keyed_json, write_csv
+from kiln.sources.files import read_arrow_files, read_csv, read_keyed_json, read_keyed_json_lines, write_csv
 from kiln.sources.tables import read_table
 from tests.oracle import spark_rows
 
@@ -72,3 +72,17 @@ def test_arrow_files_split_by_batch(spark, small_dir):
     back = read_arrow_files(spark, root)
     assert back.columns == views.columns
     assert spark_rows(back) == spark_rows(views)
+
+
+def test_keyed_json_with_an_entry_on_each_line(spark, tmp_path):
+    (tmp_path / "papers.json").write_text('{\n"a": {"title": "x, {\\n}", "year": null},\n"b": {"title": "", "year": "2001"}\n}\n')
+    rows = read_keyed_json_lines(spark, str(tmp_path), "struct<title:string,year:string>", key="paper_id").collect()
+    assert sorted(map(tuple, rows)) == [("a", "x, {\n}", None), ("b", "", "2001")]
+
+
+def test_csv_keeps_line_breaks_quotes_and_blanks(spark, tmp_path):
+    texts = ["a\r\nb", "a\rb", "a\nb", " tab\t ", 'say ""hi"", \\"x\\', "", "\\", '"', "\r", "\n"]
+    body = "\n".join(['"k","t"'] + ['%d,"%s"' % (k, t.replace('"', '""')) for k, t in enumerate(texts)]) + "\n"
+    (tmp_path / "notes.csv").write_bytes(body.encode())
+    rows = read_csv(spark, str(tmp_path), "k int, t string", multiline=True).orderBy("k").collect()
+    assert [r.t for r in rows] == texts
