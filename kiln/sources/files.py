@@ -82,12 +82,14 @@ def read_keyed_json_lines(spark: SparkSession, path: str, value_schema: str, key
 
     The outer braces stand on lines of their own. Line breaks inside texts are escaped in JSON, so every line can be
     read alone, and an object of any size is split over many tasks. A line that is no entry fails the job.
+    Values that are no records come as one column, ``value``.
     """
     line = F.trim("value")
     entry = F.concat(F.lit("{"), F.regexp_replace(line, r",\z", ""), F.lit("}"))
     entries = spark.read.text(path).where(~line.isin("", "{", "}"))
     parsed = F.from_json(entry, f"map<string,{value_schema}>", {"mode": "FAILFAST"})
-    return entries.select(F.explode(parsed).alias(key, "_rec")).select(key, "_rec.*")
+    rows = entries.select(F.explode(parsed).alias(key, "value"))
+    return rows.select(key, "value.*") if value_schema.startswith("struct") else rows
 
 
 def _arrow_files(path: str) -> list[str]:

@@ -11,6 +11,7 @@ import pyarrow.ipc as ipc
 from pyspark.sql import functions as F
 
 from kiln.sources.files import read_arrow_files, read_csv, read_keyed_json, read_keyed_json_lines, write_csv
+from kiln.sources.score_files import read_score_json, write_score_json
 from kiln.sources.tables import read_table
 from tests.oracle import spark_rows
 
@@ -86,3 +87,12 @@ def test_csv_keeps_line_breaks_quotes_and_blanks(spark, tmp_path):
     (tmp_path / "notes.csv").write_bytes(body.encode())
     rows = read_csv(spark, str(tmp_path), "k int, t string", multiline=True).orderBy("k").collect()
     assert [r.t for r in rows] == texts
+
+
+def test_score_parts_join_to_one_object(spark, tmp_path):
+    rows = [("b", "y", 0.5), ("b", "x", 1.0), ("a", "x", 0.25), ("ü\"", "z", 0.0)]
+    write_score_json(spark.createDataFrame(rows, "g string, i string, s double"), "g", "i", "s", str(tmp_path / "scores"))
+    parts = sorted((tmp_path / "scores").glob("part-*"))
+    assert json.loads("".join(p.read_text() for p in parts)) == {"a": {"x": 0.25}, "b": {"x": 1.0, "y": 0.5}, "ü\"": {"z": 0.0}}
+    back = read_score_json(spark, str(tmp_path / "scores"), "g", "i").select("g", "i", "score").collect()
+    assert sorted(map(tuple, back)) == sorted(rows)
