@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def apply_corrections(df: DataFrame, patches: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Overwrite cells of ``columns`` where the patch table has a row for the key.
 
-    A patch row may leave a column null to keep the original value. The patch table is
-    broadcast only after its size is checked; otherwise it is shuffle-joined.
+    A patch row may leave a column null to keep the original value.
     """
     p = patches.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_patched", F.lit(True))
     j = df.join(p, key, "left")
