@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import kiln.operators.text_vectors as TV
+from kiln.operators import block_svd
 
 
 def _matrix(spark, m=120, n=40, seed=0):
@@ -16,9 +17,9 @@ def _matrix(spark, m=120, n=40, seed=0):
     return x, spark.createDataFrame(rows, "doc string, term string, weight double")
 
 
-@pytest.mark.parametrize("gram_limit", [10_000, 5])
-def test_svd_projection_matches_numpy(spark, monkeypatch, gram_limit):
-    monkeypatch.setattr(TV, "GRAMIAN_MAX_TERMS", gram_limit)
+@pytest.mark.parametrize("block_entries", [250_000, 100])
+def test_svd_projection_matches_numpy(spark, monkeypatch, block_entries):
+    monkeypatch.setattr(block_svd, "BLOCK_ENTRIES", block_entries)
     x, w = _matrix(spark)
     k = 4
     out = TV.truncated_svd_projection(w, "doc", k).orderBy("doc").collect()
@@ -33,6 +34,15 @@ def test_svd_projection_matches_numpy(spark, monkeypatch, gram_limit):
     assert len(terms_present) <= x.shape[1]
 
 
+def test_svd_of_more_than_a_million_terms(spark):
+    """Three documents without common terms: each is a singular vector of its own, as long as the document."""
+    n = 1_000_002
+    doc = F.col("id") % 3
+    w = spark.range(n).select(doc.alias("doc"), F.col("id").alias("term"), ((doc + 1) / F.sqrt(F.lit(n / 3))).alias("weight"))
+    got = {r.doc: r.svd for r in TV.truncated_svd_projection(w, "doc", 2).collect()}
+    assert [got[d] for d in range(3)] == [pytest.approx(v, abs=1e-6) for v in ([0, 0], [0, 2], [3, 0])]
+
+
 def test_tfidf_weights_and_bounds(spark):
     counts = spark.createDataFrame(
         [("a", "x", 2.0), ("a", "y", 1.0), ("b", "x", 1.0), ("c", "z", 1.0)], "doc string, term string, tf double"
