@@ -160,3 +160,18 @@ def test_aliases_share_a_verdict_and_allow_wins(spark):
     policy = [("block", "bad.com", "/x"), ("allow", "good.com", "/")]
     got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), policy).collect()}
     assert got == {1: ("bad.com/x", "block"), 2: (None, "block"), 3: (None, "block"), 4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow")}
+
+
+def test_every_link_of_a_page_counts_and_queries_tell_pages_apart(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [
+        (1, "http://a.net/one", canonical.format("http://a.net/one") + refresh.format("http://bad.com/x/1")),
+        (2, "http://b.net/dir/old.html", refresh.format("new.html")), (3, "http://b.net/dir/new", canonical.format("//bad.com/x/2")),
+        (4, "http://c.net/view?id=1", canonical.format("http://bad.com/x/3")), (5, "http://c.net/view?id=2", ""),
+        (6, "http://c.net/view?utm_source=mail&id=1", ""), (7, "http://c.net/p/q/r", canonical.format("../../view?id=1&amp;utm_medium=x")),
+        (8, "http://d.net/", '<base href="http://bad.com/x/">' + canonical.format("4")), (9, "http://e.net/", canonical.format("mailto:x@bad.com")),
+        (10, "http://f.net", refresh.format("?id=3")), (11, "http://f.net/?id=3", canonical.format("http://bad.com/y/../x/5")),
+    ]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_pages(table, [("block", "bad.com", "/x")]).collect()}
+    assert {k for k, v in got.items() if v == "allow"} == {5, 9} and len(got) == 11
