@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import decision_list, mixing, ngram_trie, phrase_index, pii, quality_model, simhash, toxicity, url_filter
+from kiln.llm import decision_list, mixing, ngram_trie, phrase_index, phrases, pii, quality_model, repeats, simhash, toxicity, url_filter
 from kiln.llm.common import documents
 from kiln.llm.labelled import remainder
 
@@ -87,3 +87,15 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of sources at target weights takes from every document."""
     return mixing.mix_sizes(documents(spark, data_dir))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a passage of an earlier one, and a digest of the words that stay."""
+    kept = repeats.remove_repeats(documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", _digest(F.col("text")).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most, of those found 100 times or more."""
+    best = phrases.best_collocations(documents(spark, data_dir), top=2000, least=100)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

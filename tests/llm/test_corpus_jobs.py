@@ -10,7 +10,7 @@ from tests.llm.conftest import odd_rows
 
 JOBS = [
     queries.personal_data, queries.language_model_scores, queries.benchmark_overlap, queries.near_duplicate_groups,
-    queries.toxicity_scores, queries.quality_scores, queries.page_verdicts, queries.quality_rules, queries.source_mix,
+    queries.toxicity_scores, queries.quality_scores, queries.page_verdicts, queries.quality_rules, queries.source_mix, queries.without_repeats,
 ]
 
 
