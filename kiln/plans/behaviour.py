@@ -8,13 +8,14 @@ take and return DataFrames so they can be reused on other logs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions import times
 from kiln.operators.aggregates import conditional_sum, corrected_skew, null_if_zero
 from kiln.operators.indexing import global_index
-from kiln.operators.windows import event_gaps
+from kiln.operators.windows import event_gaps, group_stat, prefix_sums
+from kiln.session import checkpoint_root
 from kiln.sources.tables import read_table
 
 GAP_THRESHOLD_SECONDS = 3600
@@ -197,23 +198,74 @@ def first_views(views: DataFrame) -> DataFrame:
     )
 
 
-def view_visits(views: DataFrame, max_gap: int = GAP_THRESHOLD_SECONDS) -> DataFrame:
-    """One row per visit: a run of a customer's views with no more than ``max_gap`` seconds between them.
+def visit_minutes(v: DataFrame, max_gap: int = GAP_THRESHOLD_SECONDS) -> DataFrame:
+    """(cust_wid, epoch, session_no): the visit that each minute of a customer with parsed views belongs to.
 
-    Visits are numbered over the customer's different minutes, of which there are few however often
-    each was used; views then look up the visit of their minute.
+    Visits are numbered over the customer's different minutes, of which there are few however often each was used.
     """
-    v = parse_views(views.select("cust_wid", "page_id", "acs_tm"))
     in_order = Window.partitionBy("cust_wid").orderBy("epoch")
     opens = F.coalesce(F.col("epoch") - F.lag("epoch").over(in_order) > max_gap, F.lit(False)).cast("bigint")
     minutes = v.select("cust_wid", "epoch").distinct().withColumn("_opens", opens)
-    numbered = minutes.select("cust_wid", "epoch", F.sum("_opens").over(in_order).alias("session_no"))
-    return v.join(numbered, ["cust_wid", "epoch"]).groupBy("cust_wid", "session_no").agg(
+    return minutes.select("cust_wid", "epoch", F.sum("_opens").over(in_order).alias("session_no"))
+
+
+def view_visits(views: DataFrame, max_gap: int = GAP_THRESHOLD_SECONDS) -> DataFrame:
+    """One row per visit: a run of a customer's views with no more than ``max_gap`` seconds between them."""
+    v = parse_views(views.select("cust_wid", "page_id", "acs_tm"))
+    return v.join(visit_minutes(v, max_gap), ["cust_wid", "epoch"]).groupBy("cust_wid", "session_no").agg(
         F.min("view_ts").alias("start_ts"), F.max("view_ts").alias("end_ts"),
         F.count(F.lit(1)).alias("n_views"), F.count_distinct("page_id").alias("n_pages"),
     )
 
 
+def next_pages(views: DataFrame) -> DataFrame:
+    """How often each page is followed by each other one in a visit, views of one minute taken in the order of their ids.
+
+    Views are put in order minute by minute, and the last of a minute is followed by the first of the visit's next minute
+    with a page, so that a customer with very many views is not sorted in one task.
+    """
+    v = parse_views(views.select("cust_wid", "page_id", "acs_tm"))
+    paged = v.where(F.col("page_id").isNotNull()).select("cust_wid", "epoch", "page_id")
+    firsts = paged.groupBy("cust_wid", "epoch").agg(F.min("page_id").alias("first_page")).join(visit_minutes(v), ["cust_wid", "epoch"])
+    later = F.lead("first_page").over(Window.partitionBy("cust_wid", "session_no").orderBy("epoch"))
+    same_minute = F.lead("page_id").over(Window.partitionBy("cust_wid", "epoch").orderBy("page_id"))
+    moves = paged.withColumn("next_here", same_minute).join(firsts.select("cust_wid", "epoch", later.alias("next_later")), ["cust_wid", "epoch"])
+    moves = moves.select("cust_wid", "page_id", F.coalesce("next_here", "next_later").alias("next_page_id")).where("next_page_id IS NOT NULL")
+    per_customer = moves.groupBy("page_id", "next_page_id", "cust_wid").agg(F.count(F.lit(1)).alias("n"))
+    pairs = per_customer.groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_customers"))
+    return group_stat(pairs, ["page_id"], {"all_moves": F.sum("n_moves")}).select(
+        "page_id", "next_page_id", "n_moves", "n_customers", (F.col("n_moves") / F.col("all_moves")).alias("move_share")
+    )
+
+
+def distribution_gaps(rows: DataFrame, first: Column, features: list[str]) -> DataFrame:
+    """For each feature, how its values differ between the rows where ``first`` holds and all others.
+
+    Returns feature, n_train and n_score (values that are not null in the two groups), their shares of nulls, and max_gap:
+    the greatest difference, over all x, between the shares of values that are at most x. Values are rounded to 6 decimals.
+    """
+    checkpoint_root(rows.sparkSession)
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.round(F.col(f).cast("double"), 6).alias("value")) for f in features])).alias("v")
+    counted = rows.select(first.cast("long").alias("a"), values).groupBy("v.feature", "v.value").agg(
+        F.sum("a").alias("a"), F.sum(1 - F.col("a")).alias("b")
+    ).checkpoint(eager=True)
+    sums = lambda c: [F.coalesce(F.sum(F.when(c, F.col(g))), F.lit(0)) for g in "ab"]
+    n_train, n_score = sums(F.col("value").isNotNull())
+    no_train, no_score = sums(F.col("value").isNull())
+    totals = counted.groupBy("feature").agg(
+        n_train.alias("n_train"), n_score.alias("n_score"), no_train.alias("no_train"), no_score.alias("no_score")
+    )
+    running = prefix_sums(counted.where("value IS NOT NULL"), ["feature"], ["value"], ["a", "b"]).join(totals, "feature")
+    share = lambda g, n: (F.col(f"{g}_before") + F.col(g)) / F.when(F.col(n) > 0, F.col(n))
+    gaps = running.groupBy("feature").agg(F.max(F.abs(share("a", "n_train") - share("b", "n_score"))).alias("max_gap"))
+    names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    null_share = lambda no, n: F.col(no) / F.when(F.col(no) + F.col(n) > 0, F.col(no) + F.col(n))
+    return names.join(totals, "feature", "left").join(gaps, "feature", "left").select(
+        "feature", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_train", "n_score")],
+        null_share("no_train", "n_train").alias("null_share_train"), null_share("no_score", "n_score").alias("null_share_score"), "max_gap",
+    )
+
+
 def activity_log(views: DataFrame, payments: DataFrame) -> DataFrame:
     """Views and payments as one log of coded events, with times as they were recorded."""
     return views.select(
@@ -245,6 +297,26 @@ def view_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_visits(read_table(spark, data_dir, "page_views"))
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, which pages customers open next within a visit, and how often."""
+    return next_pages(read_table(spark, data_dir, "page_views"))
+
+
+def customer_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every browsing and payment feature differs between customers with a label and those to be scored."""
+    customers = read_table(spark, data_dir, "bank_customers")
+    labelled = customers.select("cust_wid", F.col("label").isNotNull().alias("labelled"))
+    found = None
+    for source, features in (
+        ("views", view_features(customers, read_table(spark, data_dir, "page_views"))),
+        ("payments", payment_features(customers, read_table(spark, data_dir, "payments"))),
+    ):
+        names = [c for c in features.columns if c != "cust_wid"]
+        gaps = distribution_gaps(features.join(labelled, "cust_wid"), F.col("labelled"), names).select(F.lit(source).alias("source"), "*")
+        found = gaps if found is None else found.unionByName(gaps)
+    return found
+
+
 def daypart_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, views at night (21-7h), morning (8-11h), noon (12-14h) and afternoon (15-20h)."""
     return daypart_counts(read_table(spark, data_dir, "page_views"))

@@ -157,3 +157,41 @@ s AS (SELECT cust_wid, page_id, ts, count(*) FILTER (WHERE opens) OVER (PARTITIO
 SELECT cust_wid, session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_views, count(DISTINCT page_id) AS n_pages
 FROM s GROUP BY cust_wid, session_no
 """
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH v AS ({_VALID_VIEWS}),
+g AS (SELECT cust_wid, page_id, ts, epoch(ts) - lag(epoch(ts)) OVER (PARTITION BY cust_wid ORDER BY ts) > 3600 AS opens FROM v),
+s AS (SELECT cust_wid, page_id, ts, count(*) FILTER (WHERE opens) OVER (PARTITION BY cust_wid ORDER BY ts) AS session_no FROM g),
+m AS (SELECT cust_wid, page_id, lead(page_id) OVER (PARTITION BY cust_wid, session_no ORDER BY ts, page_id) AS next_page_id
+      FROM s WHERE page_id IS NOT NULL)
+SELECT page_id, next_page_id, count(*) AS n_moves, count(DISTINCT cust_wid) AS n_customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY page_id) AS move_share
+FROM m WHERE next_page_id IS NOT NULL GROUP BY page_id, next_page_id
+"""
+
+CUSTOMER_FEATURE_DRIFT_SQL = f"""
+WITH wide_views AS ({CUSTOMER_VIEW_FEATURES_SQL}), wide_payments AS ({CUSTOMER_PAYMENT_FEATURES_SQL}),
+long AS (
+  SELECT 'views' AS source, cust_wid, feature, value FROM (SELECT cust_wid, CAST(COLUMNS(* EXCLUDE (cust_wid)) AS DOUBLE) FROM wide_views)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (cust_wid))))
+  UNION ALL
+  SELECT 'payments', cust_wid, feature, value FROM (SELECT cust_wid, CAST(COLUMNS(* EXCLUDE (cust_wid)) AS DOUBLE) FROM wide_payments)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (cust_wid))))
+),
+v AS (SELECT source, feature, round(value, 6) AS value, label IS NOT NULL AS train FROM long JOIN bank_customers USING (cust_wid)),
+n AS (
+  SELECT source, feature, count(value) FILTER (WHERE train) AS n_train, count(value) FILTER (WHERE NOT train) AS n_score,
+         count(*) FILTER (WHERE train) AS all_train, count(*) FILTER (WHERE NOT train) AS all_score
+  FROM v GROUP BY source, feature
+),
+c AS (
+  SELECT source, feature, abs(
+           sum(count(*) FILTER (WHERE train)) OVER w / nullif(max(n_train), 0)
+           - sum(count(*) FILTER (WHERE NOT train)) OVER w / nullif(max(n_score), 0)) AS gap
+  FROM v JOIN n USING (source, feature) WHERE value IS NOT NULL GROUP BY source, feature, value
+  WINDOW w AS (PARTITION BY source, feature ORDER BY value)
+)
+SELECT source, feature, n_train, n_score, 1 - n_train / nullif(all_train, 0) AS null_share_train,
+       1 - n_score / nullif(all_score, 0) AS null_share_score, max_gap
+FROM n LEFT JOIN (SELECT source, feature, max(gap) AS max_gap FROM c GROUP BY source, feature) USING (source, feature)
+"""

@@ -190,14 +190,14 @@ def org_text_table(papers: DataFrame) -> DataFrame:
 
 def title_vectors(papers: DataFrame, dim: int = 32, seed: int = 42) -> DataFrame:
     toks = papers.select("paper_id", text.title_tokens("title").alias("tokens"))
-    vectors = fit_word_vectors(toks.orderBy("paper_id"), "tokens", dim=dim, window=10, min_count=1, passes=10, seed=seed)
+    vectors = fit_word_vectors(toks.orderBy("paper_id"), "tokens", dim=dim, window=10, min_count=1, seed=seed)
     counts = toks.select("paper_id", F.explode("tokens").alias("token")).groupBy("paper_id", "token").agg(F.count(F.lit(1)).alias("n"))
     return mean_pool(counts, "paper_id", "token", "n", vectors, dim, all_keys=papers)
 
 
 def abstract_vectors(papers: DataFrame, dim: int = 32, seed: int = 42) -> DataFrame:
     toks = papers.select("paper_id", F.filter(text.prose_tokens("abstract"), lambda t: t != "").alias("tokens"))
-    vectors = fit_word_vectors(toks.orderBy("paper_id"), "tokens", dim=dim, window=10, min_count=1, passes=10, seed=seed)
+    vectors = fit_word_vectors(toks.orderBy("paper_id"), "tokens", dim=dim, window=10, min_count=1, seed=seed)
     counts = toks.select("paper_id", F.explode("tokens").alias("token")).groupBy("paper_id", "token").agg(F.count(F.lit(1)).alias("n"))
     return mean_pool(counts, "paper_id", "token", "n", vectors, dim, all_keys=papers)
 

@@ -14,8 +14,9 @@ from kiln.operators.aggregates import conditional_sum
 from kiln.operators.encoders import apply_codes, categorical_long, downcast_report, sorted_codes
 from kiln.operators.profile import profile_columns, unpivot_numeric
 from kiln.sources.ingest import dataset_tag, ingest, split_valid, write_table
-from kiln.session import output_dir
+from kiln.session import checkpoint_root, output_dir
 from kiln.sources.tables import read_table
+from kiln.sources.versions import publish, read_version
 
 PROFILED_COLUMNS = ["amount", "balance", "counterparty_name_len"]
 CODED_COLUMNS = ["channel", "summary_code", "counterparty_bank"]
@@ -237,6 +238,26 @@ def account_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_totals(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "ledger"))
 
 
+def monthly_account_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow totals of every account up to the end of each month, published as one table version a month and read back.
+
+    The ledger is summed up once by month; every version adds up the months before it.
+    """
+    ledger, accounts = read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "accounts")
+    checkpoint_root(spark)
+    monthly = ledger.groupBy("account_id", F.date_format("txn_date", "yyyy-MM").alias("month"), "direction").agg(
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount")
+    ).checkpoint(eager=True)
+    path = output_dir(spark, f"monthly_flows/{dataset_tag(data_dir)}")
+    months = [r.month for r in monthly.select("month").distinct().orderBy("month").collect()]
+    found = None
+    for month in months:
+        publish(flow_totals(accounts, monthly.where(F.col("month") <= month)), path, month)
+        version = read_version(spark, path, month).select(F.lit(month).alias("version"), "*")
+        found = version if found is None else found.unionByName(version)
+    return found if months else flow_totals(accounts, ledger).select(F.lit("").alias("version"), "*").where("false")
+
+
 def account_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows per (account, channel), zero-filled over the channel domain."""
     return category_counts(read_table(spark, data_dir, "ledger").select("account_id", "channel"), "account_id", "channel")

@@ -27,6 +27,22 @@ SELECT a.account_id, f.inflow_total, f.outflow_total,
 FROM accounts a LEFT JOIN f ON f.account_id = a.account_id
 """
 
+MONTHLY_ACCOUNT_FLOWS_SQL = """
+WITH m AS (SELECT DISTINCT strftime(txn_date, '%Y-%m') AS version FROM ledger),
+f AS (
+  SELECT m.version, account_id,
+         CASE WHEN count(*) FILTER (WHERE direction = 1) > 0
+              THEN coalesce(sum(amount) FILTER (WHERE direction = 1), 0.0) END AS inflow_total,
+         CASE WHEN count(*) FILTER (WHERE direction = 0) > 0
+              THEN coalesce(sum(amount) FILTER (WHERE direction = 0), 0.0) END AS outflow_total
+  FROM m JOIN ledger ON strftime(txn_date, '%Y-%m') <= m.version GROUP BY m.version, account_id
+)
+SELECT m.version, a.account_id, f.inflow_total, f.outflow_total,
+       CASE WHEN f.outflow_total <> 0 THEN f.inflow_total / f.outflow_total END AS flow_ratio,
+       f.inflow_total - f.outflow_total AS flow_diff
+FROM m CROSS JOIN accounts a LEFT JOIN f ON f.version = m.version AND f.account_id = a.account_id
+"""
+
 ACCOUNT_CHANNEL_COUNTS_SQL = """
 WITH d AS (SELECT DISTINCT channel FROM ledger WHERE channel IS NOT NULL),
 k AS (SELECT DISTINCT account_id FROM ledger),

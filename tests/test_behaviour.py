@@ -11,6 +11,8 @@ from tests.oracle import assert_same, duck_connection
 
 CASES = [
     (B.view_sessions, S.VIEW_SESSIONS_SQL),
+    (B.page_transitions, S.PAGE_TRANSITIONS_SQL),
+    (B.customer_feature_drift, S.CUSTOMER_FEATURE_DRIFT_SQL),
     (B.page_view_ingest, S.PAGE_VIEW_INGEST_SQL),
     (B.customer_view_features, S.CUSTOMER_VIEW_FEATURES_SQL),
     (B.customer_payment_features, S.CUSTOMER_PAYMENT_FEATURES_SQL),

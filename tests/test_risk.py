@@ -16,6 +16,7 @@ from tests.oracle import assert_same, duck_connection
 CASES = [
     (R.ledger_ingest, S.LEDGER_INGEST_SQL),
     (R.account_flow_totals, S.ACCOUNT_FLOW_TOTALS_SQL),
+    (R.monthly_account_flows, S.MONTHLY_ACCOUNT_FLOWS_SQL),
     (R.account_channel_counts, S.ACCOUNT_CHANNEL_COUNTS_SQL),
     (R.account_column_profile, S.ACCOUNT_COLUMN_PROFILE_SQL),
     (R.account_code_profile, S.ACCOUNT_CODE_PROFILE_SQL),

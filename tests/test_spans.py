@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +65,15 @@ def test_masked_examples_rates(spark, mid_dir):
     assert abs(stats.chosen - 0.15) <= 0.01
     again = P.masked_note_examples(spark, mid_dir)
     assert m.exceptAll(again).count() == 0
+
+
+def test_decoded_ranges_against_single_characters(spark):
+    rng = random.Random(6)
+    rows = [(k % 40, k, s, s + rng.randint(0, 9), rng.choice([0.1, 0.5, 0.9, None])) for k in range(600) for s in [rng.randint(0, 60)]]
+    got = {r.note: [tuple(x) for x in r.ranges] for r in SP.char_runs(spark.createDataFrame(rows, "note int, token_pos int, token_start int, token_end int, score double"), ["note"]).collect()}
+    for note in range(40):
+        text = [0.0] * 80
+        for _, _, start, end, score in (r for r in rows if r[0] == note):
+            text[start:end] = [score or 0.0] * (end - start)
+        marks = "".join("x" if s >= 0.5 else "-" for s in text)
+        assert got.get(note, []) == [m.span() for m in re.finditer("x+", marks)]

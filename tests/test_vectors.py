@@ -102,28 +102,40 @@ def _cluster_sentences(spark, n=400, seed=5):
     return spark.createDataFrame(rows, "sid int, pages array<string>").repartition(4).orderBy("sid")
 
 
-@pytest.mark.parametrize("partitions", [1, 3])
-def test_word_vectors_group_cooccurring_pages(spark, partitions):
+def test_word_vectors_group_cooccurring_pages(spark, monkeypatch):
     sentences = _cluster_sentences(spark)
-    fit = lambda: {r.word: np.array(r.vector) for r in TV.fit_word_vectors(
-        sentences, "pages", dim=16, window=5, min_count=2, passes=5, seed=11, partitions=partitions).collect()}
-    vecs = fit()
-    assert len(vecs) == 12 and all(v.shape == (16,) for v in vecs.values())
+
+    def fit(data, entries):
+        monkeypatch.setattr(block_svd, "BLOCK_ENTRIES", entries)
+        return {r.word: np.array(r.vector) for r in TV.fit_word_vectors(data, "pages", dim=4, window=5, min_count=2, seed=11).collect()}
+
+    vecs = fit(sentences, 250_000)
+    assert len(vecs) == 12 and all(v.shape == (4,) for v in vecs.values())
     unit = {w: v / np.linalg.norm(v) for w, v in vecs.items()}
     same = [unit[x] @ unit[y] for x in unit for y in unit if x < y and x[0] == y[0]]
     cross = [unit[x] @ unit[y] for x in unit for y in unit if x[0] != y[0]]
     assert np.mean(same) > np.mean(cross) + 0.2
-    if partitions == 1:
-        again = fit()
-        assert all(np.array_equal(vecs[w], again[w]) for w in vecs)
-
-
-def test_training_partitions_follow_corpus_size(spark, monkeypatch):
-    sentences = _cluster_sentences(spark)
-    monkeypatch.setattr(TV, "TOKENS_PER_PARTITION", 1_000)
-    assert TV.training_partitions(sentences, "pages") == min(4, spark.sparkContext.defaultParallelism)
-    monkeypatch.setattr(TV, "TOKENS_PER_PARTITION", 10_000)
-    assert TV.training_partitions(sentences, "pages") == 1
+    # one block or eight, in whatever order the sentences come
+    again = fit(sentences.repartition(7), 12)
+    assert all(np.allclose(vecs[w], again[w], atol=1e-4) for w in vecs)
+
+
+def test_context_counts(spark):
+    sentences = spark.createDataFrame([(["a", "b", "a", "c"],), (["c"],), ([],)], "s array<string>")
+    got = {(r.word, r.context): r.n for r in TV.context_counts(sentences, "s", window=2, min_count=2).collect()}
+    # a stands beside a once, counted from both ends, and each of its two occurrences meets itself
+    assert got == {("a", "a"): 4.0, ("a", "c"): 1.0, ("c", "a"): 1.0, ("c", "c"): 2.0}
+
+
+def test_saved_directions_place_documents_as_the_projection_does(spark):
+    _, w = _matrix(spark)
+    directions = TV.singular_directions(w, "doc", 3)
+    got = {r.doc: r.svd for r in TV.project(w, "doc", directions, 3, w).collect()}
+    for r in TV.truncated_svd_projection(w, "doc", 3).collect():
+        assert got[r.doc] == pytest.approx(r.svd, abs=1e-5)
+    empty = w.where("false")
+    assert TV.singular_directions(empty, "doc", 3).count() == 0
+    assert [r.svd for r in TV.project(empty, "doc", directions, 3, w.limit(1)).collect()] == [[0.0] * 3]
 
 
 def test_page_vectors_learn_across_midnight(spark):
