@@ -7,15 +7,18 @@ every feature; per-author statistics are aggregates joined back on the author ke
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions import text
 from kiln.operators.encoders import first_seen_codes, standardize
 from kiln.operators.indexing import global_index, snake_fold
 from kiln.operators.record_encoder import HashingTextEncoder, encode_records
-from kiln.operators.text_vectors import fit_word_vectors, mean_pool, term_counts, tfidf, truncated_svd_projection
+from kiln.operators.text_vectors import term_counts, tfidf, truncated_svd_projection
 from kiln.operators.windows import group_stat
+from kiln.plans import paper_spaces
 from kiln.sources.ingest import dataset_tag, write_table
 from kiln.sources.tables import read_table
 from kiln.session import checkpoint_root, output_dir
@@ -188,18 +191,9 @@ def org_text_table(papers: DataFrame) -> DataFrame:
     )
 
 
-def title_vectors(papers: DataFrame, dim: int = 32, seed: int = 42) -> DataFrame:
-    toks = papers.select("paper_id", text.title_tokens("title").alias("tokens"))
-    vectors = fit_word_vectors(toks.orderBy("paper_id"), "tokens", dim=dim, window=10, min_count=1, seed=seed)
-    counts = toks.select("paper_id", F.explode("tokens").alias("token")).groupBy("paper_id", "token").agg(F.count(F.lit(1)).alias("n"))
-    return mean_pool(counts, "paper_id", "token", "n", vectors, dim, all_keys=papers)
-
-
-def abstract_vectors(papers: DataFrame, dim: int = 32, seed: int = 42) -> DataFrame:
-    toks = papers.select("paper_id", F.filter(text.prose_tokens("abstract"), lambda t: t != "").alias("tokens"))
-    vectors = fit_word_vectors(toks.orderBy("paper_id"), "tokens", dim=dim, window=10, min_count=1, seed=seed)
-    counts = toks.select("paper_id", F.explode("tokens").alias("token")).groupBy("paper_id", "token").agg(F.count(F.lit(1)).alias("n"))
-    return mean_pool(counts, "paper_id", "token", "n", vectors, dim, all_keys=papers)
+def title_vectors(papers: DataFrame) -> DataFrame:
+    """(paper_id, vec): mean vector of each paper's title words, learned on these titles."""
+    return paper_spaces.place_words(papers, paper_spaces.title_words, paper_spaces.fit_words(papers, paper_spaces.title_words))
 
 
 def org_svd(papers: DataFrame, k: int = 32) -> DataFrame:
@@ -221,14 +215,20 @@ def paper_encodings(papers: DataFrame, encoder_factory=None, dim: int = 64) -> D
     return encode_records(recs, "paper_id", ["title", "abstract", "venue", "author_names", "keyword_text", "affiliations"], factory, dim)
 
 
+def vector_distance(a: Column, b: Column) -> Column:
+    """Cosine distance of two arrays: 0.5 if exactly one is all zeros, 0 if both are."""
+    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q), F.lit(0.0), lambda s, v: s + v)
+    size = F.sqrt(dot(a, a) * dot(b, b))
+    return F.when(size > 0, 1 - dot(a, b) / size).when((dot(a, a) > 0) | (dot(b, b) > 0), 0.5).otherwise(0.0)
+
+
 def vector_centroids(pairs: DataFrame, vecs: DataFrame, name: str, dim: int) -> DataFrame:
     """Attach a paper vector and the element-wise mean of it over the author's pairs (missing = zeros)."""
     x = pairs.select("author_id", "paper_id").distinct().join(vecs, "paper_id", "left") \
         .withColumn("vec", F.coalesce("vec", F.array_repeat(F.lit(0.0).cast("float"), dim)))
     w = pairs.select("author_id", "paper_id").join(x.select("paper_id", "author_id", "vec"), ["author_id", "paper_id"])
-    cent = w.select("author_id", F.posexplode("vec").alias("d", "v")).groupBy("author_id", "d").agg(F.avg("v").alias("m")) \
-        .groupBy("author_id").agg(F.map_from_entries(F.collect_list(F.struct("d", "m"))).alias("mm")) \
-        .select("author_id", F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda j: F.col("mm")[j].cast("float")).alias(f"{name}_centroid"))
+    mean = Summarizer.mean(array_to_vector(F.col("vec").cast("array<double>")))
+    cent = w.groupBy("author_id").agg(vector_to_array(mean, "float32").alias(f"{name}_centroid"))
     return x.select("author_id", "paper_id", F.col("vec").alias(name)).join(cent, "author_id", "left")
 
 
@@ -338,8 +338,11 @@ def paper_encoder_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def membership_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """The full pair feature table: scalar and standardised features, four embeddings and their
-    author centroids, written as one Parquet table and returned read back."""
+    """The full pair feature table: scalar and standardised features, four embeddings with their author centroids, and
+    the distance from each, written as one Parquet table and returned read back.
+
+    Embedding spaces are fitted once for a set of papers and saved; a later run over the same papers applies them.
+    """
     papers = read_table(spark, data_dir, "papers")
     pairs = _pairs(spark, data_dir)
     ratios = group_ratios(pairs, papers)
@@ -347,15 +350,21 @@ def membership_features(spark: SparkSession, data_dir: str, out_path: str | None
     z = standardize(ratios, cols)
     tf = text_features(clean_papers(papers)).select("paper_id", "title_len", "abstract_len", "n_keywords", "n_orgs", "venue_code")
     dist = centroid_distance(pairs, org_tfidf(papers)).groupBy("author_id", "paper_id").agg(F.first("distance").alias("org_distance"))
-    scalars = z.join(tf, "paper_id", "left").join(dist, ["author_id", "paper_id"], "left")
-    table = scalars
+    table = z.join(tf, "paper_id", "left").join(dist, ["author_id", "paper_id"], "left")
+    root, version = output_dir(spark, f"membership_spaces/{dataset_tag(data_dir)}"), paper_spaces.digest(papers)
+    words = lambda name, tokens: paper_spaces.place_words(
+        papers, tokens, paper_spaces.saved(spark, f"{root}/{name}", version, lambda: paper_spaces.fit_words(papers, tokens))
+    )
+    terms = paper_spaces.saved(spark, f"{root}/org_terms", version, lambda: paper_spaces.fit_org_terms(papers))
     for name, vecs, dim in [
-        ("title_vec", title_vectors(papers), 32),
-        ("abstract_vec", abstract_vectors(papers), 32),
-        ("org_svd", org_svd(papers).select("paper_id", F.transform("svd", lambda x: x.cast("float")).alias("vec")), 32),
+        ("title_vec", words("title_words", paper_spaces.title_words), 32),
+        ("abstract_vec", words("abstract_words", paper_spaces.abstract_words), 32),
+        ("org_svd", paper_spaces.place_orgs(papers, terms).select("paper_id", F.col("svd").cast("array<float>").alias("vec")), 32),
         ("encoder_vec", paper_encodings(papers), 64),
     ]:
-        table = table.join(vector_centroids(pairs, vecs.withColumnRenamed("svd", "vec"), name, dim), ["author_id", "paper_id"], "left")
+        placed = vector_centroids(pairs, vecs, name, dim)
+        placed = placed.withColumn(f"{name}_distance", vector_distance(F.col(name), F.col(f"{name}_centroid")))
+        table = table.join(placed, ["author_id", "paper_id"], "left")
     path = out_path or output_dir(spark, f"membership_features/{dataset_tag(data_dir)}")
     write_table(table, path)
     return spark.read.parquet(path)
