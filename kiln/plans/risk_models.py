@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators.boosting import Settings, boost
 from kiln.operators.metrics import best_threshold, roc_auc
-from kiln.operators.models import cross_validate, feature_vector, gbt, score_saved, stratified_folds
+from kiln.operators.models import cross_validate, feature_vector, gbt, raw_values, score_saved, stratified_folds
 from kiln.plans.risk import risk_feature_table
 from kiln.session import output_dir
 from kiln.sources.files import write_csv
-from kiln.sources.ingest import dataset_tag
+from kiln.sources.ingest import dataset_tag, write_table
 from kiln.sources.tables import read_table
 
 
@@ -63,3 +64,16 @@ def flag_unlabelled_accounts(spark: SparkSession, data_dir: str, k: int = 5, par
     return flagged
 
 
+def flag_model_rounds(spark: SparkSession, data_dir: str, k: int = 5, patience: int = 100, max_rounds: int = 8000) -> DataFrame:
+    """The AUC of the account flag model after every boosting round in each fold, and the round that is best.
+
+    Trees are added until ``patience`` rounds in a row bring no higher AUC on the accounts of the fold, which the model
+    doesn't train on. The trees up to the best round are saved.
+    """
+    table, _ = account_training_table(spark, data_dir)
+    labelled = table.where(F.col("label").isNotNull()).select("account_id", "label", raw_values().alias("values"))
+    folds = stratified_folds(labelled, "account_id", "label", k=k)
+    model = boost(labelled.join(folds, "account_id"), k, how=Settings(patience=patience, max_rounds=max_rounds))
+    write_table(model.saved(spark), output_dir(spark, f"account_flags/{dataset_tag(data_dir)}") + "/rounds_model")
+    rounds = [(fold, n, auc, n == model.best[fold]) for fold, n, auc in model.history]
+    return spark.createDataFrame(rounds, "fold int, round int, auc double, best boolean")
