@@ -55,12 +55,12 @@ def with_bigrams(tokens: Column) -> Column:
     return F.concat(tokens, pairs)
 
 
-def _let(value: Column, use) -> Column:
+def let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once: inside a lambda, an expression runs again for every element."""
     return F.transform(F.array(value), use)[0]
 
 
-def _starts(lengths: Column) -> Column:
+def starts_of(lengths: Column) -> Column:
     """Sum of all lengths before each one, by way of the sums of blocks of about the root of their number."""
     total = lambda part: F.aggregate(part, F.lit(0), lambda acc, x: acc + x)
 
@@ -68,14 +68,14 @@ def _starts(lengths: Column) -> Column:
         n, step = F.size(v), F.ceil(F.sqrt(F.size(v))).cast("int")
         blocks = F.sequence(F.lit(0), F.floor((n - 1) / step).cast("int"))
         sums = F.transform(blocks, lambda b: total(F.slice(v, b * step + 1, step)))
-        before = _let(sums, lambda s: F.transform(s, lambda _, b: total(F.slice(s, F.lit(1), b))))
+        before = let(sums, lambda s: F.transform(s, lambda _, b: total(F.slice(s, F.lit(1), b))))
 
         def start(ahead: Column) -> Column:
             return F.transform(v, lambda _, i: ahead[F.floor(i / step).cast("int")] + total(F.slice(v, F.floor(i / step).cast("int") * step + 1, i % step)))
 
-        return _let(before, start)
+        return let(before, start)
 
-    return _let(lengths, of)
+    return let(lengths, of)
 
 
 def nonspace_tokens(c) -> Column:
@@ -90,13 +90,13 @@ def nonspace_tokens(c) -> Column:
 
     def tokens(parts: Column) -> Column:
         placed = F.zip_with(
-            parts, _starts(F.transform(parts, lambda p: F.length(p))),
+            parts, starts_of(F.transform(parts, lambda p: F.length(p))),
             lambda p, at: F.struct(p.alias("token"), at.cast("int").alias("start"), (at + F.length(p)).cast("int").alias("end")),
         )
         return F.filter(placed, lambda t: t["token"].rlike(r"^(?U)\S"))
 
     none = F.array().cast("array<struct<token:string,start:int,end:int>>")
-    return F.when(s.isNull() | (F.length(s) == 0), none).otherwise(_let(pieces, tokens))
+    return F.when(s.isNull() | (F.length(s) == 0), none).otherwise(let(pieces, tokens))
 
 
 def normalize_concept(c) -> Column:
