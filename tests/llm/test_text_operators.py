@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -66,6 +67,20 @@ def test_context_finds_and_masks_unseen_identifiers(spark):
     assert masked[100] == "please use card number [CARD] today" and masked[102] is None
 
 
+def test_long_lists_take_time_in_proportion(spark):
+    # made-up addresses and numbers
+    line = lambda k: f"write to user{k}@mail{k % 7}.example or 10.0.{k % 256}.7\n" if k % 3 else f"user{k}@host.example "
+    text = "".join(map(line, range(60_000)))
+    docs = spark.createDataFrame([(1, text), (2, "é " * 5000 + "a@b.cc")], "doc_id long, text string")
+    began = time.monotonic()
+    found = {r.doc_id: r.base for r in pii.find_personal_data(docs).collect()}
+    places = [m.span() for m in re.finditer(r"[a-z0-9]+@[a-z0-9]+\.[a-z]+|10\.0\.[0-9]+\.7", text)]
+    assert [(s.start, s.end) for s in found[1]] == places and [(s.start, s.end) for s in found[2]] == [(10_000, 10_006)]
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(docs).collect()}[1]
+    assert masked == re.sub(r"10\.0\.[0-9]+\.7", "[IP]", re.sub(r"[a-z0-9]+@[a-z0-9]+\.[a-z]+", "[EMAIL]", text))
+    assert time.monotonic() - began < 300  # minutes, not the hours of a search whose time grows with the square
+
+
 def test_repeated_windows_against_plain_count():
     rng = random.Random(3)
     for _ in range(200):
