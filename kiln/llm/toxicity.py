@@ -22,9 +22,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType
 from kiln.llm.common import stored, text_blocks
 from kiln.llm.labelled import labelled_texts
 
-# Labelled texts to learn from, one half for the lexicon and one for the weights, and the largest lexicon.
+# Labelled texts to learn from, one half for the lexicon and one for the weights.
 MAX_ROWS = 40_000
-MAX_TERMS = 400
+# Terms that share one table of states; a larger lexicon has several tables.
+TABLE_TERMS = 400
 # Terms of fewer letters must match exactly: one edit makes too many harmless words of them.
 FUZZY_FROM = 5
 # So must terms whose misspellings occur in more than this share of the clean texts learned from.
@@ -37,6 +38,7 @@ BLOCK_BYTES = 1 << 20
 QUOTES = "\"'“”„‟«»‹›‘’"
 # ASCII characters other than letters part words.
 APART = {c: " " for c in range(128) if not chr(c).isalpha()} | {ord(c): " " for c in QUOTES}
+MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + QUOTES
 FEATURES = ["any", "terms", "weight", "rate", "misspelled", "quoted", "quoted_rate"]
 
 
@@ -95,15 +97,46 @@ class LexiconAutomaton:
         return self.term[states], self.edits[states]
 
 
-def _quoted(words: list[str], at: int) -> bool:
-    """Whether a quotation opens within the window before the word, or at it, and closes within the window after it."""
-    before = any(w[0] in QUOTES for w in words[max(at - WINDOW, 0) : at + 1])
-    return before and any(w.rstrip(".,;:!?")[-1:] in QUOTES and w.rstrip(".,;:!?") for w in words[at : at + WINDOW + 1])
+class Lexicon:
+    """A lexicon of any size over as many automata as it needs."""
 
+    def __init__(self, terms: list[str], loose: set[str]) -> None:
+        self.terms = terms
+        self.parts = [(k, LexiconAutomaton(terms[k : k + TABLE_TERMS], loose)) for k in range(0, len(terms), TABLE_TERMS)]
 
-def _features(texts: list[str], lexicon: LexiconAutomaton, weights: np.ndarray) -> tuple[np.ndarray, list[list[str]]]:
+    def match(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """For each word the number of a term it is, or else is one edit from, else -1; and the edits."""
+        term, edits = np.full(len(words), -1), np.ones(len(words), np.int8)
+        for first, part in self.parts:
+            found, changed = part.match(words)
+            better = (found >= 0) & ((term < 0) | (changed < edits))
+            term[better], edits[better] = found[better] + first, changed[better]
+        return term, edits
+
+
+def words_of(token: str) -> list[str]:
+    """What a run without white space may say: itself without the marks at its ends, and the words that marks in it part."""
+    whole, parts = token.strip(MARKS), token.translate(APART).split()
+    return parts if not whole or parts == [whole] else [whole, *parts]
+
+
+def quotations(tokens: list[str]) -> list[tuple[int, int]]:
+    """First and last token of every quotation: an opening mark and the next closing one, at most two windows apart."""
+    found, opened = [], None
+    for at, token in enumerate(tokens):
+        if token[0] in QUOTES and (opened is None or at - opened > 2 * WINDOW):
+            opened = at
+        closed = token.rstrip(".,;:!?")
+        if opened is not None and closed[-1:] and closed[-1] in QUOTES and (len(closed) > 1 or at > opened):
+            if at - opened <= 2 * WINDOW:
+                found.append((opened, at))
+            opened = None
+    return found
+
+
+def _features(texts: list[str], lexicon: Lexicon, weights: np.ndarray) -> tuple[np.ndarray, list[list[str]]]:
     """One row of FEATURES per text, and the terms found in it."""
-    docs = [t.lower().translate(APART).split() for t in texts]
+    docs = [[w for token in t.lower().split() for w in words_of(token)] for t in texts]
     codes, words = pd.factorize(np.array([w for d in docs for w in d], dtype=object))
     term, edits = lexicon.match(list(words))
     places = np.flatnonzero(term[codes] >= 0) if len(words) else np.empty(0, int)
@@ -115,12 +148,13 @@ def _features(texts: list[str], lexicon: LexiconAutomaton, weights: np.ndarray)
     for d, matches in held.items():
         plain, spelled, quoted, n_plain, n_quoted = set(), set(), set(), 0, 0
         raw = texts[d].lower().split()
+        inside = {k for a, b in quotations(raw) for k in range(a, b + 1)}
         for at, token in enumerate(raw):
-            for word in token.translate(APART).split():
+            for word in words_of(token):
                 if word not in matches:
                     continue
                 k, edit = matches[word]
-                if _quoted(raw, at):
+                if at in inside:
                     quoted.add(k)
                     n_quoted += 1
                 else:
@@ -146,7 +180,7 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
 @F.arrow_udf(ArrayType(StringType()))
 def _distinct_words(texts: pa.Array) -> pa.Array:
     kind = pa.list_(pa.string())
-    parts = [pa.array([sorted(set(t.lower().translate(APART).split())) for t in block], kind) for block in _blocks(texts)]
+    parts = [pa.array([sorted({w for token in set(t.lower().split()) for w in words_of(token)}) for t in block], kind) for block in _blocks(texts)]
     return pa.concat_arrays([pa.array([], kind), *parts])
 
 
@@ -163,10 +197,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(rows @ self.weights[:-1] + self.weights[-1])))
 
 
-def learn_lexicon(texts: DataFrame, max_terms: int, least: int = 4) -> tuple[list[str], np.ndarray, set[str]]:
+def learn_lexicon(texts: DataFrame, least: int = 4) -> tuple[list[str], np.ndarray, set[str]]:
     """Words that make label 1 likelier (text, toxic), by how much, and which of them may be misspelled.
 
-    Words are counted once per different text.
+    Words are counted once per different text. All that pass the tests are kept; the texts learned from bound them.
     """
     once = texts.dropDuplicates(["text"])
     n = once.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
@@ -178,11 +212,11 @@ def learn_lexicon(texts: DataFrame, max_terms: int, least: int = 4) -> tuple[lis
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     top = (
         counts.where((F.col("bad") >= least) & (F.length("word") >= 3)).withColumn("odds", odds).where("odds > 2")
-        .orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "word").limit(max_terms).toPandas()
+        .orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "word").toPandas()
     )
     terms = top["word"].tolist()
     long = {t for t in terms if len(t) >= FUZZY_FROM}
-    lexicon = LexiconAutomaton(terms, long)
+    lexicon = Lexicon(terms, long)
 
     @F.arrow_udf(StringType())
     def misspelled(words: pa.Array) -> pa.Array:
@@ -206,13 +240,13 @@ def _fit(x: np.ndarray, y: np.ndarray, steps: int = 30, ridge: float = 1.0) -> n
     return w
 
 
-def train(docs: DataFrame, labels: DataFrame, learn: Column, max_rows: int = MAX_ROWS, max_terms: int = MAX_TERMS) -> ToxicityModel | None:
+def train(docs: DataFrame, labels: DataFrame, learn: Column, max_rows: int = MAX_ROWS) -> ToxicityModel | None:
     """Learn from ``labels.toxic`` where ``learn`` admits the doc_id; None unless both labels occur in both halves."""
     texts = labelled_texts(docs, labels, "toxic", max_rows, learn).withColumn("half", F.pmod(F.xxhash64(F.lit(2), "text"), F.lit(2)))
-    terms, odds, loose = learn_lexicon(texts.where("half = 0"), max_terms)
+    terms, odds, loose = learn_lexicon(texts.where("half = 0"))
     if not terms:
         return None
-    lexicon = LexiconAutomaton(terms, loose)
+    lexicon = Lexicon(terms, loose)
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def features(column: pa.Array) -> pa.Array:
@@ -227,7 +261,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, max_rows: int = MAX
 
 def toxicity(model: ToxicityModel | None) -> Column:
     """A struct for each whole ``text``: score (probability of label 1) and terms found; 0 and none without a model."""
-    lexicon = LexiconAutomaton(model.terms, model.loose) if model else None
+    lexicon = Lexicon(model.terms, model.loose) if model else None
 
     @F.arrow_udf("score double, terms array<string>")
     def judge(column: pa.Array) -> pa.Array:

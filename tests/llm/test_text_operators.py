@@ -146,3 +146,20 @@ def test_toxicity_on_held_out_texts(spark):
     score = {r.doc_id: r.score for r in scored.collect()}
     assert all((score[k] >= 0.5) == (k % 3 == 0) for k in range(200, 300))
     assert score[1000] >= 0.5 > score[1001]
+
+
+def test_disguised_terms_and_quotations():
+    # made-up insults, disguised and quoted
+    lexicon, odds = toxicity.Lexicon(["gromblat", "fizzwock"], {"gromblat", "fizzwock"}), np.ones(2)
+    texts = ["you gr0mblat!", "you fizz*ock, (gromblat)", "a gromblat-like thing", '"hello" you gromblat "bye"', 'he said "you gromblat" to me', "grom blat"]
+    rows, found = toxicity._features(texts, lexicon, odds)
+    plain, quoted = rows[:, toxicity.FEATURES.index("any")], rows[:, toxicity.FEATURES.index("quoted")] > 0
+    assert plain.tolist() == [1, 1, 1, 1, 0, 0] and quoted.tolist() == [False] * 4 + [True, False]
+    assert found[:2] == [["gromblat"], ["fizzwock", "gromblat"]]
+
+
+def test_a_large_lexicon_has_several_tables(monkeypatch):
+    monkeypatch.setattr(toxicity, "TABLE_TERMS", 2)
+    terms = ["abcdef", "bcdefg", "abcdeg", "zz", "abcdefg"]
+    found, edits = toxicity.Lexicon(terms, set(terms)).match(["abcdeg", "zz", "abcdefg", "abxdef", "q"])
+    assert [terms[k] if k >= 0 else None for k in found] == ["abcdeg", "zz", "abcdefg", "abcdef", None] and edits[:3].tolist() == [0, 0, 0]
