@@ -122,7 +122,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         return F.zip_with(F.transform(pieces, part), starts_of(F.transform(pieces, lambda p: F.length(p))), lambda p, at: F.struct(p.alias("p"), at.cast("int").alias("at")))
 
     pieces = F.regexp_extract_all("text", F.lit(PART), F.lit(0))
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("doc"), let(pieces, placed).alias("parts"))
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("doc"), F.when(F.length("text") > 0, let(pieces, placed)).alias("parts"))
     return rows.select("_row", "doc", F.posexplode_outer("parts").alias("part", "piece")).select("_row", "doc", "part", "piece.at", "piece.p.*")
 
 
