@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.common import stored, word_count
+from kiln.operators.indexing import index_within_groups
 
 BITS, PASSES = 10, 3
 RANK_BITS = BITS * PASSES
@@ -37,21 +38,49 @@ def _at_hand(per_source: DataFrame) -> DataFrame:
     return F.broadcast(per_source) if size <= MAX_BROADCAST_BYTES else per_source
 
 
+def _uniform(hashed: Column) -> Column:
+    """A hash as a number in (0, 1)."""
+    return (F.shiftrightunsigned(hashed, 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
 def with_draw(docs: DataFrame, seed: int = 0, weight: Column | None = None) -> DataFrame:
     """Add ``_mix``: source key, size in words, a repeatable random number in (0, 1) and the document's weight.
 
-    The number depends on id, text and seed alone, so reruns agree and repeated rows share their fate.
+    The number depends on id, text and seed alone, so reruns agree; ``own_draws`` tells equal rows apart.
     A null text has size 0; a null or negative weight counts as 0.
     """
     hashed = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    uniform = (F.shiftrightunsigned(hashed, 12) + F.lit(0.5)) / F.lit(float(1 << 52))
     weight = F.lit(1.0) if weight is None else F.greatest(F.coalesce(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
     return docs.withColumn(
         "_mix",
-        F.struct(_key(F.col("source")).alias("key"), word_count("text").alias("size"), uniform.alias("u"), weight.alias("weight")),
+        F.struct(
+            _key(F.col("source")).alias("key"), word_count("text").alias("size"), hashed.alias("row"), _uniform(hashed).alias("u"), weight.alias("weight")
+        ),
     )
 
 
+def equal_rows(drawn: DataFrame) -> DataFrame:
+    """(row, key) of the documents that ``drawn``, a stored, narrow table, holds more than once."""
+    counts = drawn.groupBy(F.col("_mix.row").alias("row"), F.col("_mix.key").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    return stored(counts.where("n > 1").select("row", "key"))
+
+
+def own_draws(drawn: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Number equal rows and give each a random number of its own; only they are shuffled.
+
+    n equal rows get the same n numbers in every run, whichever of them gets which.
+    """
+    if repeated.isEmpty():
+        return drawn
+    docs = drawn.select(F.struct(*[F.col(f"`{c}`") for c in drawn.columns]).alias("_doc"))
+    same = (F.col("_doc._mix.row") == F.col("row")) & (F.col("_doc._mix.key") == F.col("key"))
+    marked = docs.join(_at_hand(repeated), same, "left")
+    numbered = index_within_groups(marked.where("row IS NOT NULL"), ["row", "key"], [], "_copy")
+    own = F.when(F.col("_copy") > 0, F.xxhash64("row", "_copy")).otherwise(F.col("row"))
+    apart = numbered.select(F.col("_doc").withField("_mix.u", _uniform(own)).alias("_doc"))
+    return marked.where("row IS NULL").select("_doc").unionByName(apart).select("_doc.*")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_copies: float) -> DataFrame:
     """Target words of each source, from one row (key, source, source_size, ...) per source.
 
@@ -156,9 +185,10 @@ def mix_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
     """How often the mix takes each document, in words.
 
     Returns doc_id, size, source_size, target and taken for every row of ``docs`` (doc_id, text, source).
-    Repeated rows are taken alike. Sources without words have target 0. An empty table gives no rows.
+    Equal rows are drawn one by one. Sources without words have target 0. An empty table gives no rows.
     """
     drawn = stored(with_draw(docs, seed).select("doc_id", "source", "_mix"))
+    drawn = own_draws(drawn, equal_rows(drawn))
     mixed = with_copies(drawn, sampling_plan(drawn))
     return mixed.select(
         "doc_id",
@@ -170,9 +200,10 @@ def mix_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, with its own columns and no text shuffled."""
+    """The mixed corpus: every document as often as the mix takes it, with its own columns and no text shuffled but that of equal rows."""
     drawn = with_draw(docs, seed)
-    plan = sampling_plan(stored(drawn.select("source", "_mix")))
-    mixed = with_copies(drawn, plan)
+    narrow = stored(drawn.select("source", "_mix"))
+    repeated = equal_rows(narrow)
+    mixed = with_copies(own_draws(drawn, repeated), sampling_plan(own_draws(narrow, repeated)))
     copy = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return mixed.where("_copies > 0").select(*[mixed[f"`{c}`"] for c in docs.columns], copy.alias("_copy")).drop("_copy")
+    return mixed.where("_copies > 0").select(*[F.col(f"`{c}`") for c in docs.columns], copy.alias("_copy")).drop("_copy")

@@ -150,6 +150,17 @@ def test_mix_comes_near_its_targets(spark):
     assert len(level) == 1 and sum(target.values()) == pytest.approx(total)
 
 
+def test_equal_rows_are_drawn_one_by_one(spark):
+    rows = [(1, "w " * 50, "a")] * 100 + [(k, "w " * 50, "b") for k in range(2, 102)] + [(2, None, None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix_sizes(docs.withColumn("_copy", F.lit(1))).collect()
+    assert len(got) == len(rows) and sorted(got) == sorted(mixing.mix_sizes(docs.repartition(7)).collect())
+    taken = sum(r.taken for r in got if r.doc_id == 1)
+    assert abs(taken - next(r.target for r in got if r.doc_id == 1)) <= 50
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns and mixed.where("source = 'a'").count() * 50 == taken
+
+
 def test_aliases_share_a_verdict_and_allow_wins(spark):
     link = lambda to: f'<head><link rel="canonical" href="{to}"></head>'
     pages = [
