@@ -8,8 +8,7 @@ no reader gathers a whole table in one task or on the driver.
 
 from __future__ import annotations
 
-import glob
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,43 +91,48 @@ def read_keyed_json_lines(spark: SparkSession, path: str, value_schema: str, key
     return rows.select(key, "value.*") if value_schema.startswith("struct") else rows
 
 
-def _arrow_files(path: str) -> list[str]:
-    if os.path.isdir(path):
-        found = sorted(glob.glob(os.path.join(path, "*.arrow")) + glob.glob(os.path.join(path, "*.feather")))
-    else:
-        found = sorted(glob.glob(path))
-    if not found:
-        raise FileNotFoundError(f"no Arrow files at {path}")
-    return found
+def open_stored(path: str):
+    """Open a file for reading at any place: a local path, or an address of a store such as ``hdfs:``, ``s3a:`` or ``gs:``."""
+    import pyarrow.fs as stores
+
+    if path.startswith(("/", "file:")):
+        return stores.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
+    store, name = stores.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    return store.open_input_file(name)
+
 
+def stored_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """(file, length) of the files below ``path`` whose names fit a pattern, listed by Spark without reading them."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", names).load(path).select(F.col("path").alias("file"), "length")
 
-def read_arrow_files(spark: SparkSession, path: str) -> DataFrame:
-    """Arrow IPC / Feather files (a file, a glob or a folder on a file system every executor mounts).
 
-    The file list is the only thing built on the driver, along with the first file's schema. A first
-    Spark pass counts each file's record batches on the executors, and ``mapInArrow`` then reads one
-    (file, batch) piece per row, so a large file spreads over many tasks.
+def read_arrow_files(spark: SparkSession, path: str, names: str = "*.{arrow,feather}") -> DataFrame:
+    """Arrow IPC / Feather files: a file, a glob or a folder in any store that both Spark and Arrow can read.
+
+    The driver reads one file's schema only. A first pass counts each file's record batches on the executors, and
+    ``mapInArrow`` then reads one (file, batch) piece per row, so a large file spreads over many tasks.
     """
     import pyarrow as pa
     import pyarrow.ipc as ipc
     from pyspark.sql.pandas.types import from_arrow_schema
 
-    files = _arrow_files(path)
-    with pa.memory_map(files[0]) as source:
+    listing = stored_files(spark, path, names).select("file")
+    first = listing.agg(F.min("file"), F.count(F.lit(1))).first()
+    if not first[1]:
+        raise FileNotFoundError(f"no Arrow files at {path}")
+    with open_stored(first[0]) as source:
         schema = from_arrow_schema(ipc.open_file(source).schema)
 
     def count_batches(batches):
         for batch in batches:
-            paths = batch.column("file").to_pylist()
             counts = []
-            for p in paths:
-                with pa.memory_map(p) as src:
-                    counts.append(ipc.open_file(src).num_record_batches)
-            yield pa.RecordBatch.from_arrays([pa.array(paths), pa.array(counts, pa.int32())], names=["file", "n"])
+            for p in batch.column("file").to_pylist():
+                with open_stored(p) as source:
+                    counts.append(ipc.open_file(source).num_record_batches)
+            yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(counts, pa.int32())], names=["file", "n"])
 
-    listing = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 256))
     pieces = (
-        listing.mapInArrow(count_batches, "file string, n int")
+        listing.repartition(min(first[1], 256)).mapInArrow(count_batches, "file string, n int")
         .select("file", F.explode(F.when(F.col("n") > 0, F.sequence(F.lit(0), F.col("n") - 1))).alias("batch"))
     )
     pieces = pieces.repartition(F.col("file"), F.col("batch"))
@@ -136,7 +140,7 @@ def read_arrow_files(spark: SparkSession, path: str) -> DataFrame:
     def read_pieces(batches):
         for batch in batches:
             for p, i in zip(batch.column("file").to_pylist(), batch.column("batch").to_pylist()):
-                with pa.memory_map(p) as src:
-                    yield ipc.open_file(src).get_batch(i)
+                with open_stored(p) as source:
+                    yield ipc.open_file(source).get_batch(i)
 
     return pieces.mapInArrow(read_pieces, schema)
