@@ -119,6 +119,9 @@ def test_document_lengths_over_block_edges(spark, tmp_path):
         flat = np.concatenate([np.zeros(0), *parts]).astype("<u2")
         (tmp_path / name).write_bytes((flat if closed else flat[:-1]).tobytes())
         expected[name] = sizes
+    # eight tokens fill a block; the odd byte after them is no token
+    (tmp_path / "d").write_bytes(np.ones(8, "<u2").tobytes() + b"\1")
+    expected["d"] = [8]
     rows = token_files.document_lengths(spark, str(tmp_path), 0, "<u2", block_bytes=16).collect()
     got = defaultdict(dict)
     for r in rows:
