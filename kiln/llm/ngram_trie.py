@@ -1,15 +1,17 @@
-"""A bigram language model in Elias-Fano tries, counted from and scored on a corpus of any size.
+"""An n-gram language model in Elias-Fano tries, counted from and scored on a corpus of any size.
 
 Texts are encoded in blocks: token numbers into the block's own sorted vocabulary. What a block needs to know about
-the corpus it asks for once per distinct word or word pair, packed into a few rows, one per shard of the model; a
-shard adds up what all blocks have counted, lays its part of the model out as a trie, and answers every block from it.
-The next step joins the answers to the block. So no token is ever a row, every shard has a bounded share of the pairs
-(those of a frequent context are dealt to several shards), and nothing is gathered on the driver but three totals.
+the corpus it asks for once per distinct word or n-gram, packed into a few rows, one per shard of the model that holds
+any of them; a shard adds up what all blocks have counted, lays its part of the model out as a trie, and answers every block from it.
+The next step joins the answers to the block. So no token is ever a row, every shard has a bounded share of the n-grams
+(those of a frequent context are dealt to several shards), and nothing is gathered on the driver but three totals
+and the contexts that are too frequent for one shard.
 
-In a trie, contexts are a sorted sequence in Elias-Fano code, and so are the pointers to where each context's
+The model has one level per order: the n-grams of one level are the contexts of the next. In a level's tries, contexts are a sorted sequence in Elias-Fano code, and so are the pointers to where each context's
 successors begin. Successors are searched between two pointers, and hold their smoothed probability in 8 bits.
 
-p(word | context) = (count(context, word) + MU * p(word)) / (count(context) + MU), and p(word) is the word's share of all
+p(word | context) = (count(context, word) + MU * p(word | shorter context)) / (count(context) + MU), so that an unseen
+context leaves the probability to the shorter one. Without a context, p(word) is the word's share of all
 tokens less what is set aside for unknown words: the share of words seen once, by Good and Turing.
 """
 
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import mmap
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,7 +38,9 @@ MU = 100.0
 END = b" "
 # 8-bit steps of a probability's logarithm; the last value says that the pair is not in the model.
 STEP, ABSENT = 0.04, 255
-# Hashes of words that are contexts too often for one shard, with their count and the shards they are dealt to.
+# Stands for the context of a text's first word where contexts are longer than a word.
+START = 0x5BD1E9955BD1E995
+# Hashes of contexts that occur too often for one shard, with their count and the shards they are dealt to.
 Frequent = dict[int, tuple[int, int]]
 
 
@@ -162,7 +167,7 @@ BLOCK = pa.schema([
     ("tokens", pa.int64()),
 ])
 REQUEST = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
-PAIRS = pa.schema([
+GRAMS = pa.schema([
     ("shard", pa.int32()), ("block", pa.int64()), ("contexts", pa.binary()), ("sizes", pa.binary()), ("successors", pa.binary()), ("counts", pa.binary()),
 ])
 ANSWER = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("answer", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64()), ("once", pa.int64()), ("frequent", pa.binary())])
@@ -198,7 +203,7 @@ def _ask_words(shards: int):
             cuts = np.searchsorted(words, np.array([(k << 64) // shards for k in range(1, shards)], dtype=np.uint64))
             parts = zip(np.split(words, cuts), np.split(counts, cuts))
             yield _batch([
-                {"shard": k, "block": row["block"], "words": _pack(w, ascending=True), "counts": _pack(c)} for k, (w, c) in enumerate(parts)
+                {"shard": k, "block": row["block"], "words": _pack(w, ascending=True), "counts": _pack(c)} for k, (w, c) in enumerate(parts) if len(w)
             ], REQUEST)
 
     return run
@@ -221,47 +226,83 @@ def _add_words(asked: pa.Table, shard_tokens: int) -> pa.Table:
     ], ANSWER)
 
 
-class _Pairs:
-    """The distinct word pairs of a block in (context, successor) order, and the shard of each."""
+def _chained(contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams, from the 48 and 32 bits that a trie keeps of context and successor."""
+    values = (contexts * np.uint64(0x9E3779B97F4A7C15) + successors.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (values ^ values >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
 
-    def __init__(self, row: dict, frequent: Frequent, shards: int) -> None:
+
+class _Level:
+    """The distinct n-grams of a block in (context, successor) order, and the shard of each.
+
+    ``before`` has the context of every token, by its place in ``hashes``.
+    """
+
+    def __init__(self, hashes: np.ndarray, words: np.ndarray, before: np.ndarray, codes: np.ndarray, frequent: Frequent, shards: int) -> None:
+        order = np.argsort(hashes)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.hashes = hashes[order]
+        keys, self.place = np.unique(place[before] * len(words) + codes, return_inverse=True)
+        self.context, self.successor = keys // len(words), keys % len(words)
+        # a context with more than one shard's share of all tokens is dealt to several by its successors
+        parts = np.ones(len(hashes), np.uint64)
+        if frequent:
+            often = np.array(sorted(frequent), np.uint64)
+            at = np.minimum(np.searchsorted(often, self.hashes), len(often) - 1)
+            parts = np.where(often[at] == self.hashes, np.array([frequent[k][1] for k in often.tolist()], np.uint64)[at], parts)
+        dealt = self.hashes[self.context] + words[self.successor] % parts[self.context] * np.uint64(0x9E3779B97F4A7C15)
+        self.shard = ((dealt ^ dealt >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(33)) % np.uint64(shards)
+
+
+class _Block:
+    """A block's tokens and its n-grams by level, from pairs on."""
+
+    def __init__(self, row: dict) -> None:
         self.words = _read(row["words"], "<u8", ascending=True)
         self.codes = _read(row["codes"], "<u4").astype(np.int64)
         self.ends = _read(row["ends"], "<i8")
+        self.starts = np.concatenate(([0], self.ends[:-1]))
         # every text ends with END, so the next begins after it
         self.before = np.concatenate((self.codes[-1:], self.codes[:-1]))
-        keys, self.place = np.unique(self.before * len(self.words) + self.codes, return_inverse=True)
-        self.context, self.successor = keys // len(self.words), keys % len(self.words)
-        # a context with more than one shard's share of all tokens is dealt to several by its successors
-        parts = np.ones(len(self.words), np.uint64)
-        for word, (_, dealt_to) in frequent.items():
-            parts[self.words == np.uint64(word)] = dealt_to
-        dealt = self.words[self.context] + self.words[self.successor] % parts[self.context] * np.uint64(0x9E3779B97F4A7C15)
-        self.shard = ((dealt ^ dealt >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(33)) % np.uint64(shards)
 
+    def levels(self, frequent: list[Frequent], shards: int) -> Iterator[_Level]:
+        hashes, before = self.words, self.before
+        for often in frequent:
+            level = _Level(hashes, self.words, before, self.codes, often, shards)
+            yield level
+            # the n-gram that ends at the token before is the next context
+            grams = _chained(level.hashes[level.context] >> np.uint64(16), self.words[level.successor] >> np.uint64(32))
+            hashes = np.append(grams, np.uint64(START))
+            before = np.concatenate(([0], level.place[:-1]))
+            before[self.starts] = len(grams)
+
+
+def _ask_grams(frequent: list[Frequent], shards: int):
+    """Ask about the n-grams of the last level that ``frequent`` has an entry for."""
 
-def _ask_pairs(frequent: Frequent, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pairs = _Pairs(row, frequent, shards)
-            learn = np.repeat(np.array(row["learn"], bool), np.diff(pairs.ends, prepend=0))
-            counts = np.bincount(pairs.place[learn], minlength=len(pairs.context))
-            for shard in np.unique(pairs.shard).tolist():
-                own = np.flatnonzero(pairs.shard == shard)
-                contexts, sizes = np.unique(pairs.context[own], return_counts=True)
+            block = _Block(row)
+            *_, level = block.levels(frequent, shards)
+            learn = np.repeat(np.array(row["learn"], bool), np.diff(block.ends, prepend=0))
+            counts = np.bincount(level.place[learn], minlength=len(level.context))
+            by_shard = np.argsort(level.shard, kind="stable")
+            for own in np.split(by_shard, np.flatnonzero(np.diff(level.shard[by_shard])) + 1):
+                contexts, sizes = np.unique(level.context[own], return_counts=True)
                 yield _batch([{
-                    "shard": shard, "block": row["block"], "contexts": _pack(pairs.words[contexts] >> np.uint64(16), ascending=True),
-                    "sizes": _pack(sizes, "<u4"),
-                    "successors": _pack(pairs.words[pairs.successor[own]] >> np.uint64(32), "<u4"),
+                    "shard": int(level.shard[own[0]]), "block": row["block"],
+                    "contexts": _pack(level.hashes[contexts] >> np.uint64(16), ascending=True), "sizes": _pack(sizes, "<u4"),
+                    "successors": _pack(block.words[level.successor[own]] >> np.uint64(32), "<u4"),
                     "counts": _pack(counts[own], "<u4"),
-                }], PAIRS)
+                }], GRAMS)
 
     return run
 
 
-def _answer_pairs(frequent: Frequent, mu: float):
+def _answer_grams(frequent: Frequent, mu: float, shard_tokens: int):
     def run(asked: pa.Table) -> pa.Table:
-        """Build a shard's trie from what all blocks have counted, and look every block's pairs up in it."""
+        """Build a shard's trie from what all blocks have counted, and look every block's n-grams up in it."""
         read = lambda name, kind, *how: [_read(v, kind, *how) for v in asked.column(name).to_pylist()]
         contexts, sizes, successors = read("contexts", "<u8", True), read("sizes", "<u4"), read("successors", "<u4")
         all_sizes, all_next = np.concatenate(sizes), np.concatenate(successors)
@@ -279,44 +320,62 @@ def _answer_pairs(frequent: Frequent, mu: float):
         share = counts / (totals[place] + mu)
         levels = np.clip(np.rint(-np.log10(share) / STEP), 0, ABSENT - 1).astype(np.uint8)
         trie = Trie(owner[starts], all_next[starts], levels)
+        often = counts > shard_tokens
+        packed = _chained(owner[starts[often]], all_next[starts[often]]).tobytes() + counts[often].tobytes()
         return pa.Table.from_pylist([
-            dict(zip(ANSWER.names, (b, s, _pack(trie.look_up(*one)), 0, 0, 0, b"")))
-            for b, s, *one in zip(asked.column("block").to_pylist(), asked.column("shard").to_pylist(), contexts, sizes, successors)
+            dict(zip(ANSWER.names, (b, s, _pack(trie.look_up(*one)), 0, 0, 0, b"" if k else packed)))
+            for k, (b, s, *one) in enumerate(zip(asked.column("block").to_pylist(), asked.column("shard").to_pylist(), contexts, sizes, successors))
         ], ANSWER)
 
     return run
 
 
-def _score(tokens: int, words: int, once: int, frequent: Frequent, shards: int, mu: float):
+def _score(tokens: int, words: int, once: int, frequent: list[Frequent], shards: int, mu: float):
     unknown = (once + 1) / (tokens + 2)
     names = [c.split()[0] for c in SCORES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pairs = _Pairs(row, frequent, shards)
+            block = _Block(row)
             counts = np.concatenate([_read(a, "<i8") for a in row["word_answers"]])
-            levels = np.full(len(pairs.context), ABSENT, np.uint8)
-            for part in row["pair_answers"] or []:
-                levels[pairs.shard == part["shard"]] = _read(part["answer"], "u1")
-            count, level = counts[pairs.codes], levels[pairs.place]
-            seen = np.where(level == ABSENT, 0, 10.0 ** (-STEP * level.astype(float)))
-            alone = np.where(count > 0, (1 - unknown) * count / max(tokens, 1), unknown)
-            p = np.minimum(seen + mu / (counts[pairs.before] + mu) * alone, 1.0)
-            starts = np.concatenate(([0], pairs.ends[:-1]))
-            add = lambda x: np.add.reduceat(x, starts)
+            count, texts = counts[block.codes], counts[block.before[0]]
+            p = np.where(count > 0, (1 - unknown) * count / max(tokens, 1), unknown)
+            context_count = counts[block.before].astype(float)
+            for k, level in enumerate(block.levels(frequent, shards)):
+                found = np.full(len(level.context), ABSENT, np.uint8)
+                parts = [part for part in row["gram_answers"] if part["level"] == k]
+                by_shard = np.argsort(level.shard, kind="stable")
+                found[by_shard] = np.concatenate([_read(part["answer"], "u1") for part in sorted(parts, key=lambda part: part["shard"])])
+                seen = np.where(found == ABSENT, 0, 10.0 ** (-STEP * found.astype(float)))[level.place]
+                p = np.minimum(seen + mu / (context_count + mu) * p, 1.0)
+                # the share of an n-gram gives back its count as a context, as nearly as its 8 bits tell
+                context_count = np.roll(np.rint(seen * (context_count + mu)), 1)
+                context_count[block.starts] = texts
+            add = lambda x: np.add.reduceat(x, block.starts)
             yield pa.RecordBatch.from_arrays([
-                pa.array(row["doc_ids"], pa.int64()), pa.array([not x for x in row["learn"]]), pa.array(pairs.ends - starts),
+                pa.array(row["doc_ids"], pa.int64()), pa.array([not x for x in row["learn"]]), pa.array(block.ends - block.starts),
                 pa.array(add((count > 0).astype(np.int64))), pa.array(add(np.log10((count + 1) / (tokens + words + 1)))), pa.array(add(np.log10(p))),
             ], names)
 
     return run
 
 
-def score_texts(docs: DataFrame, learn: Column, mu: float = MU, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+def _frequent(answers: DataFrame, shard_tokens: int) -> Frequent:
+    """The contexts too frequent for one shard; there is at most one for each shard."""
+    found: Frequent = {}
+    for (packed,) in answers.where("octet_length(frequent) > 0").select("frequent").collect():
+        half = len(packed) // 2
+        counts = np.frombuffer(packed[half:], "<i8").tolist()
+        found |= zip(np.frombuffer(packed[:half], "<u8").tolist(), [(c, c // shard_tokens + 1) for c in counts])
+    return found
+
+
+def score_texts(docs: DataFrame, learn: Column, mu: float = MU, shard_tokens: int = SHARD_TOKENS, order: int = 3) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) with a model of those that ``learn`` admits.
 
+    The model looks at up to ``order`` - 1 words before each word; ``order`` is at least 2.
     Returns doc_id, held_out (not learned from), n_tokens (words and one end), n_known (tokens seen in training),
-    train_tokens, base_score (add-one unigrams) and score (the bigram model), both log10 of the text's probability.
+    train_tokens, base_score (add-one unigrams) and score (the n-gram model), both log10 of the text's probability.
     A null text has no words but its end. Without training texts all words are unknown.
     """
     encoded = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), "text").mapInArrow(_encode, _ddl(BLOCK))
@@ -326,16 +385,16 @@ def score_texts(docs: DataFrame, learn: Column, mu: float = MU, shard_tokens: in
 
     words = by_shard(blocks.select("block", "words", "counts").mapInArrow(_ask_words(shards), _ddl(REQUEST)), lambda asked: _add_words(asked, shard_tokens))
     tokens, distinct, once = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("words"), F.sum("once")).first())
-    # at most one word per shard is that frequent
-    frequent: Frequent = {}
-    for (packed,) in words.where("octet_length(frequent) > 0").select("frequent").collect():
-        half = len(packed) // 2
-        counts = np.frombuffer(packed[half:], "<i8").tolist()
-        frequent |= zip(np.frombuffer(packed[:half], "<u8").tolist(), [(c, c // shard_tokens + 1) for c in counts])
+    frequent, answers = [_frequent(words, shard_tokens)], []
+    texts = frequent[0].get(xxhash.xxh64_intdigest(END))
+    for level in range(order - 1):
+        grams = by_shard(blocks.mapInArrow(_ask_grams(list(frequent), shards), _ddl(GRAMS)), _answer_grams(frequent[-1], mu, shard_tokens))
+        answers.append(grams.select("block", F.struct(F.lit(level).alias("level"), "shard", "answer").alias("part")))
+        if level < order - 2:
+            frequent.append(_frequent(grams, shard_tokens) | ({START: texts} if texts else {}))
 
-    pairs = by_shard(blocks.mapInArrow(_ask_pairs(frequent, shards), _ddl(PAIRS)), _answer_pairs(frequent, mu))
     word_answers = words.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "answer")))["answer"].alias("word_answers"))
-    pair_answers = pairs.groupBy("block").agg(F.collect_list(F.struct("shard", "answer")).alias("pair_answers"))
-    answered = blocks.drop("counts", "tokens").join(word_answers, "block").join(pair_answers, "block", "left")
+    gram_answers = reduce(DataFrame.unionByName, answers).groupBy("block").agg(F.collect_list("part").alias("gram_answers"))
+    answered = blocks.drop("counts", "tokens").join(word_answers, "block").join(gram_answers, "block")
     scored = answered.mapInArrow(_score(tokens, distinct, once, frequent, shards, mu), SCORES)
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))

@@ -38,7 +38,7 @@ def _count(kind: str) -> Column:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log10 probability of every document under a bigram model learned from six sevenths of them."""
+    """Log10 probability of every document under a trigram model learned from six sevenths of them."""
     return ngram_trie.score_texts(documents(spark, data_dir), remainder(F.col("doc_id"), 7) != 2)
 
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,23 +94,41 @@ def test_elias_fano_reads_and_finds():
         assert (coded.find(asked) == np.where(values[place] == asked, place, -1)).all()
 
 
-@pytest.mark.parametrize("shard_tokens", [4_000_000, 150])
-def test_language_model_against_plain_counts(spark, shard_tokens):
+@pytest.mark.parametrize("shard_tokens, order", [(4_000_000, 2), (150, 2), (4_000_000, 3), (60, 4)])
+def test_language_model_against_plain_counts(spark, shard_tokens, order):
     rng = random.Random(9)
     rows = [(k, " ".join(rng.choice("the of And to in x y z".split() + [prose(rng, 1)]) for _ in range(rng.randint(0, 50)))) for k in range(80)]
-    got = {r.doc_id: r for r in ngram_trie.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 != 0, 3.0, shard_tokens).collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in ngram_trie.score_texts(docs, F.col("doc_id") % 4 != 0, 3.0, shard_tokens, order).collect()}
     tokens = {k: t.lower().split() + ["\n"] for k, t in rows}
-    one, two = Counter(), Counter()
+    # contexts that reach before a text's start are filled up
+    context = lambda words, i, n: tuple((["\n"] * n + words)[i : i + n])
+    one, grams, contexts = Counter(), Counter(), Counter()
     for k in (k for k in tokens if k % 4):
         one.update(tokens[k])
-        two.update(zip(["\n"] + tokens[k], tokens[k]))
+        for n in range(1, order):
+            for i, w in enumerate(tokens[k]):
+                grams[context(tokens[k], i, order)[order - n :], w] += 1
+                contexts[context(tokens[k], i, order)[order - n :]] += 1
     n, v, unknown = one.total(), len(one), (sum(c == 1 for c in one.values()) + 1) / (one.total() + 2)
     for k, words in tokens.items():
-        base = sum(math.log10((one[w] + 1) / (n + v + 1)) for w in words)
-        alone = lambda w: (1 - unknown) * one[w] / n if one[w] else unknown
-        score = sum(math.log10((two[h, w] + 3 * alone(w)) / (one[h] + 3)) for h, w in zip(["\n"] + words, words))
+        base, score = sum(math.log10((one[w] + 1) / (n + v + 1)) for w in words), 0.0
+        for i, w in enumerate(words):
+            p = (1 - unknown) * one[w] / n if one[w] else unknown
+            for size in range(1, order):
+                before = context(words, i, order)[order - size :]
+                p = (grams[before, w] + 3 * p) / (contexts[before] + 3)
+            score += math.log10(p)
         assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(words), sum(w in one for w in words), n)
-        assert got[k].base_score == pytest.approx(base) and abs(got[k].score - score) <= 0.021 * len(words)
+        assert got[k].base_score == pytest.approx(base) and abs(got[k].score - score) <= 0.021 * (order - 1) * len(words)
+
+
+def test_blocks_ask_only_shards_that_hold_their_words():
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "learn": [True, False], "text": ["a b c a", "d"]})
+    block = next(ngram_trie._encode(iter([texts]))).to_pylist()[0] | {"block": 0}
+    batch = pa.RecordBatch.from_pylist([block])
+    assert sum(b.num_rows for b in ngram_trie._ask_words(10_000)(iter([batch]))) <= 5
+    assert sum(b.num_rows for b in ngram_trie._ask_grams([{}, {}], 10_000)(iter([batch]))) <= 7
 
 
 def test_document_lengths_over_block_edges(spark, tmp_path):
