@@ -20,6 +20,8 @@ from kiln.sources.versions import publish, read_version
 
 PROFILED_COLUMNS = ["amount", "balance", "counterparty_name_len"]
 CODED_COLUMNS = ["channel", "summary_code", "counterparty_bank"]
+# Columns with about as many values as rows, whose codes are profiled but not published.
+MANY_VALUED_COLUMNS = ["counterparty", "txn_date", "txn_time"]
 # Categories held in one row while a zero-filled (account x category) grid is built.
 CATEGORIES_PER_ROW = 1_000
 
@@ -83,14 +85,18 @@ def column_profile(ledger: DataFrame, columns: list[str]) -> DataFrame:
     return profile_columns(long, ["account_id", "column_name"])
 
 
+def code_values(ledger: DataFrame, coded: list[str]) -> DataFrame:
+    """(account_id, column_name, value): the sorted codes of the ledger columns ``coded``; times that don't parse have none."""
+    timed = ledger.withColumn("txn_time", F.when(times.clock_parts("txn_time")[0].isNotNull(), F.col("txn_time")))
+    values = timed.select("account_id", *[F.col(c).cast("string").alias(c) for c in coded]).unpivot("account_id", coded, "column_name", "text")
+    codes = sorted_codes(values, value="text")
+    return values.join(codes, ["column_name", "text"], "left").select("account_id", "column_name", F.col("code").cast("double").alias("value"))
+
+
 def code_profile(ledger: DataFrame) -> DataFrame:
     """Column profiles of the ledger's categories, dates and times as sorted codes, and of their time and date parts."""
     h, m, s = times.clock_parts("txn_time")
-    timed = ledger.withColumn("txn_time", F.when(h.isNotNull(), F.col("txn_time")))
-    coded = ["counterparty", "counterparty_bank", "summary_code", "txn_date", "txn_time"]
-    values = timed.select("account_id", *[F.col(c).cast("string").alias(c) for c in coded]).unpivot("account_id", coded, "column_name", "text")
-    codes = sorted_codes(values, value="text")
-    by_code = values.join(codes, ["column_name", "text"], "left").select("account_id", "column_name", F.col("code").cast("double").alias("value"))
+    by_code = code_values(ledger, ["counterparty", "counterparty_bank", "summary_code", "txn_date", "txn_time"])
     d = F.col("txn_date")
     parts = {"txn_hour": h, "txn_minute": m, "txn_second": s, "txn_month": F.month(d), "txn_day": F.dayofmonth(d), "txn_weekday": times.weekday_monday0(d)}
     by_part = unpivot_numeric(ledger.select("account_id", *[p.alias(c) for c, p in parts.items()]), ["account_id"], list(parts))
@@ -197,7 +203,10 @@ def risk_feature_table(accounts: DataFrame, ledger: DataFrame, flags: DataFrame)
         enriched = apply_codes(enriched, codes, c, f"{c}_code")
     profiled = PROFILED_COLUMNS + ["direction", "txn_hour", "txn_minute", "txn_second", "txn_month", "txn_day",
                                    "txn_weekday"] + [f"{c}_code" for c in CODED_COLUMNS]
-    prof = column_profile(enriched, profiled)
+    long_codes = code_values(ledger, MANY_VALUED_COLUMNS).withColumn("column_name", F.concat("column_name", F.lit("_code")))
+    long = unpivot_numeric(enriched.select("account_id", *profiled), ["account_id"], profiled).unionByName(long_codes)
+    profiled = profiled + [f"{c}_code" for c in MANY_VALUED_COLUMNS]
+    prof = profile_columns(long, ["account_id", "column_name"])
     stats = ["mean_value", "std_value", "median_value", "n_distinct", "min_value", "max_value"]
     wide_prof = prof.groupBy("account_id").pivot("column_name", profiled).agg(*[F.first(x).alias(x.split("_")[0]) for x in stats])
     by_channel = F.array_sort(F.collect_list(F.struct("channel", "n_txn")))
