@@ -19,14 +19,26 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # ASCII white space as UTF-8 bytes: exactly what bytes.split() and bytes.strip() treat as blank.
 BLANK = b" \t\n\x0b\x0c\r"
 
+# Makes Spark delete the shuffle files of a query as soon as it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def stored(df: DataFrame) -> DataFrame:
+
+def stored(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and return the written copy.
 
-    Later steps read it instead of computing it again, and lost executors lose nothing.
+    Later steps read it instead of computing it again, and lost executors lose nothing. With ``free_shuffles`` the
+    shuffle files that led to it go at once, for steps that send much; ``df`` itself should not be used again then.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    if not free_shuffles:
+        return df.checkpoint(eager=True)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

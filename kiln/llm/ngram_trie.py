@@ -381,7 +381,7 @@ def score_texts(docs: DataFrame, learn: Column, mu: float = MU, shard_tokens: in
     encoded = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), "text").mapInArrow(_encode, _ddl(BLOCK))
     blocks = stored(encoded.withColumn("block", F.monotonically_increasing_id()))
     shards = (blocks.agg(F.sum("tokens")).first()[0] or 0) // shard_tokens + 1
-    by_shard = lambda asked, answer: stored(asked.groupBy("shard").applyInArrow(answer, _ddl(ANSWER)))
+    by_shard = lambda asked, answer: stored(asked.groupBy("shard").applyInArrow(answer, _ddl(ANSWER)), free_shuffles=True)
 
     words = by_shard(blocks.select("block", "words", "counts").mapInArrow(_ask_words(shards), _ddl(REQUEST)), lambda asked: _add_words(asked, shard_tokens))
     tokens, distinct, once = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("words"), F.sum("once")).first())
