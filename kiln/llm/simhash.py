@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints compared exactly in tiles.
 
-Two fingerprints within ``radius`` bits agree in at least one of radius + 1 parts of their bits, so only
-fingerprints that share a part need comparing. Within such a group they are laid out in tiles by population
+Two fingerprints within ``radius`` bits agree in at least two of radius + 2 parts of their bits, so only
+fingerprints that share two parts need comparing. Within such a group they are laid out in tiles by population
 count; tiles whose counts differ by more than the radius hold no link and are skipped, and the others are
 compared whole with exclusive-or and bit counts. A group of any size is cut into tiles of bounded size, and
 each pair of tiles is a row of its own for any task to take.
@@ -10,6 +10,7 @@ each pair of tiles is a row of its own for any task to take.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ SEED = 42
 TILE = 4096
 # Rows of a tile compared with another tile at once.
 STRIP = 64
+# Tiles of up to this many fingerprints are searched for any link together, before each with one is compared alone.
+SMALL = 16
 
 
 def simhash(text: bytes, shingle: int) -> int:
@@ -82,11 +85,27 @@ def _linked(a: np.ndarray, b: np.ndarray, same: bool, radius: int) -> tuple[np.n
     return nodes[left], nodes[right]
 
 
+def _worth_comparing(tiles: pa.ListArray, radius: int) -> np.ndarray:
+    """Which tiles are large or hold a link."""
+    sizes = np.diff(tiles.offsets.to_numpy())
+    small = sizes <= SMALL
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    inside = small[owner]
+    owner, prints = owner[inside], tiles.flatten().to_numpy(zero_copy_only=False).view(np.uint64)[inside]
+    found = ~small
+    for apart in range(1, SMALL):
+        near = (owner[apart:] == owner[:-apart]) & (np.bitwise_count(prints[apart:] ^ prints[:-apart]) <= radius)
+        found[owner[apart:][near]] = True
+    return found
+
+
 def _compare(radius: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)]]
-            for one, two in zip(batch.column("one"), batch.column("two")):
+            within = batch.column("two").is_null().to_numpy(zero_copy_only=False)
+            chosen = batch.filter(pa.array(_worth_comparing(batch.column("one"), radius) | ~within))
+            for one, two in zip(chosen.column("one"), chosen.column("two")):
                 a = one.values.to_numpy(zero_copy_only=False).view(np.uint64)
                 b = two.values.to_numpy(zero_copy_only=False).view(np.uint64) if two.is_valid else a
                 for side, found in zip(ends, _linked(a, b, not two.is_valid, radius)):
@@ -96,15 +115,17 @@ def _compare(radius: int):
     return run
 
 
+def _keys(fp: Column, radius: int) -> list[Column]:
+    """Numbers of which two fingerprints within ``radius`` bits share at least one: each holds two parts of the bits."""
+    n = radius + 2
+    cuts = [64 * k // n for k in range(n + 1)]
+    parts = [F.shiftrightunsigned(fp, lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)) for lo, hi in zip(cuts, cuts[1:])]
+    return [F.xxhash64(F.lit(i), F.lit(j), parts[i], parts[j]) for i, j in combinations(range(n), 2)]
+
+
 def links(prints: DataFrame, radius: int = 4, tile: int = TILE) -> DataFrame:
     """Links (a, b) that connect all distinct ``fp`` within ``radius`` bits of each other, directly or through others."""
-    parts = radius + 1
-    cuts = [64 * k // parts for k in range(parts + 1)]
-    keys = [
-        F.shiftrightunsigned("fp", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)) * parts + k
-        for k, (lo, hi) in enumerate(zip(cuts, cuts[1:]))
-    ]
-    spread = prints.select("fp", F.bit_count("fp").alias("pop"), F.explode(F.array(*keys)).alias("part"))
+    spread = prints.select("fp", F.bit_count("fp").alias("pop"), F.explode(F.array(*_keys(F.col("fp"), radius))).alias("part"))
     # a part that more than one tile of fingerprints share is dealt out by population count and hash
     counts = spread.groupBy("part", "pop").agg(F.count(F.lit(1)).alias("n"))
     large = counts.groupBy("part").agg(F.sum("n").alias("all"), F.max("n").alias("most")).where(F.col("all") > tile)

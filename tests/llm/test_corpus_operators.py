@@ -10,9 +10,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from kiln.llm import mixing, ngram_trie, phrase_index, simhash, token_files, url_filter
+from kiln.llm.common import SHUFFLE_CLEANUP, stored
 from kiln.llm.components import components
 from tests.llm.conftest import prose
 
@@ -25,6 +27,13 @@ def linked(n: int, edges) -> list[int]:
     return root
 
 
+def test_freed_shuffles_leave_the_stored_rows(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    kept = stored(spark.range(50).repartition(4, "id").groupBy((F.col("id") % 5).alias("k")).count(), free_shuffles=True)
+    assert {r.k: r["count"] for r in kept.collect()} == dict.fromkeys(range(5), 10)
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(1)
     edges = [(k, k + 1) for k in range(40)] + [(50, k) for k in range(51, 80)] + [(90, 90)]
@@ -48,6 +57,37 @@ def test_links_keep_every_component(spark, tile):
     assert linked(len(prints), [(place[r.a], place[r.b]) for r in found]) == linked(len(prints), near)
 
 
+@pytest.mark.parametrize("radius", [0, 1, 4, 9])
+def test_linked_fingerprints_share_a_key(spark, radius):
+    rng = np.random.default_rng(radius)
+    pairs = []
+    for a in rng.integers(-(2**63), 2**63 - 1, 60).tolist():
+        flips = sum(1 << int(b) for b in rng.choice(64, radius, replace=False))
+        pairs.append((a, int(np.uint64((a ^ flips) & (2**64 - 1)).astype(np.int64))))
+    keys = lambda c: F.array(*simhash._keys(F.col(c), radius))
+    shared = spark.createDataFrame(pairs, "a long, b long").select(F.arrays_overlap(keys("a"), keys("b")).alias("x"))
+    assert all(r.x for r in shared.collect())
+
+
+def test_comparisons_grow_slower_than_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    prints = spark.createDataFrame([(int(p),) for p in rng.integers(-(2**63), 2**63 - 1, 8000)], "fp long")
+    sizes = prints.select(F.explode(F.array(*simhash._keys(F.col("fp"), 4))).alias("key")).groupBy("key").count()
+    compared = sizes.select(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+    assert compared < 8000 * 7999 / 2 / 50_000
+
+
+def test_fingerprints_against_plain_counts():
+    rng = random.Random(6)
+    for n in (0, 1, 3, 4, 5, 90):
+        words = [rng.choice(["Aa", "b", "\u00c9", "c,"]) for _ in range(n)]
+        small = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words]
+        shingles = [" ".join(small[k : k + 4]) for k in range(max(n - 3, 1))] if n else []
+        hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+        plain = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.simhash(" \t".join(words).encode(), 4) & (2**64 - 1) == plain
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(7)
     text = prose(rng, 400)
