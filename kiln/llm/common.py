@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,20 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For operators that return documents with the columns they came with, whatever these are called.
+
+    While the operator works, all columns but those that operators read have other names, so none can clash with its own.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *rest, **options) -> DataFrame:
+        names = [c if c in ("doc_id", "text", "source") else f"column_{k}" for k, c in enumerate(docs.columns)]
+        return operator(docs.toDF(*names), *rest, **options).toDF(*docs.columns)
+
+    return run
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts as UTF-8 bytes; a null text is empty."""
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]

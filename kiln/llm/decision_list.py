@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.llm.common import keeps_columns
 from kiln.llm.labelled import labelled_texts
 from kiln.llm.text_stats import RATIOS, document_stats
 
@@ -144,3 +145,9 @@ def judge(docs: DataFrame, labels: DataFrame, min_words: int = 50, max_repeat_pe
     return judged.withColumn(
         "_rules", F.struct("_stats", failed.alias("base_failed"), rule.alias("rule"), (~failed & rule.isNull()).alias("kept"))
     ).drop("_stats")
+
+
+@keeps_columns
+def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``judge`` keeps; repeated rows are judged alike, and null and empty texts go."""
+    return judge(docs, labels).where("_rules.kept").select(*docs.columns)

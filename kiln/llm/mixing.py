@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.common import stored, word_count
+from kiln.llm.common import keeps_columns, stored, word_count
 from kiln.operators.indexing import index_within_groups
 
 BITS, PASSES = 10, 3
@@ -199,6 +199,7 @@ def mix_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+@keeps_columns
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with its own columns and no text shuffled but that of equal rows."""
     drawn = with_draw(docs, seed)

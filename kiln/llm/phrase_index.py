@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kiln.llm.common import LOWER, stored, text_blocks, utf8
+from kiln.llm.common import LOWER, keeps_columns, stored, text_blocks, utf8
 
 BLOCK_BYTES = 4 << 20
 # Text of the test items that a task holds at once.
@@ -184,6 +184,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, min_percent: int = 5) -
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words")))
 
 
+@keeps_columns
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, min_percent: int = 5) -> DataFrame:
     """The documents that are not contaminated; rows are told apart by id and text."""
     row = F.xxhash64("doc_id", "text")

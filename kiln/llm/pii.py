@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.text import let, starts_of
-from kiln.llm.common import stored
+from kiln.llm.common import keeps_columns, stored
 
 # In the order in which spans with one start are listed. A look-behind lets a match begin only where a run of its
 # characters does, or where the last match ended, which keeps the search linear in long runs and finds the same.
@@ -215,6 +215,7 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
 
 
+@keeps_columns
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with personal data masked in ``text``; rows are matched by id and text, all other columns stay.
 

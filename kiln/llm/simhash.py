@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from kiln.llm.common import LOWER, stored, utf8
+from kiln.llm.common import LOWER, keeps_columns, stored, utf8
 from kiln.llm.components import components
 
 SEED = 42
@@ -167,6 +167,7 @@ def near_duplicate_ids(docs: DataFrame, shingle: int = 4, radius: int = 4) -> Da
     )
 
 
+@keeps_columns
 def one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """The documents without near-duplicates: of each component the row with the smallest id stays.
 

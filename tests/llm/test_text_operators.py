@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from kiln.llm import decision_list, pii, quality_model, toxicity
-from kiln.llm.text_stats import repeated_words
+from kiln.llm.text_stats import repeated_words, text_stats
 from tests.llm.conftest import prose
 
 PLAIN = {
@@ -90,6 +90,17 @@ def test_repeated_windows_against_plain_count():
         assert repeated_words(words) == len(hit)
 
 
+def test_counts_of_a_text_against_plain_ones():
+    rng = random.Random(4)
+    for _ in range(200):
+        text = "".join(rng.choice(["a", "\u00e9", "\u201c", "#", "<", "$", " ", "\t", "\n", "\n", "\r", "ab ", "\u00a0"]) for _ in range(rng.randint(0, 40)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        repeated = sum(x in lines[:k] for k, x in enumerate(lines))
+        symbols = len(re.findall(r"[#*$%&|<>]", text))
+        assert text_stats(text.encode())[0][:4] == [len(words), sum(map(len, words)), symbols, repeated]
+
+
 def test_rules_separate_and_read_as_conditions(spark):
     rng = np.random.default_rng(0)
     x = rng.random((3000, 3))
