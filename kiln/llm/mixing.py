@@ -102,7 +102,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     left = F.col("_total") - F.coalesce(F.sum("_cap").over(before), F.lit(0.0))
     open_weight = F.sum("_w").over(by_fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     levelled = ranked.withColumn("_level", left / open_weight)
-    level = F.min(F.when(F.col("_level") <= F.col("_fill"), F.struct("_fill", "_level"))).over(everything)["_level"]
+    level = F.min(F.when(F.col("_level") <= F.col("_fill"), F.struct("_fill", "key", "_level"))).over(everything)["_level"]
     return levelled.withColumn(
         "target", F.least(F.col("_cap"), F.coalesce(level * F.col("_w"), F.col("_cap")))
     ).drop("_w", "_cap", "_fill", "_total", "_level")

@@ -212,6 +212,24 @@ def test_mix_comes_near_its_targets(spark):
     assert len(level) == 1 and sum(target.values()) == pytest.approx(total)
 
 
+def test_targets_against_sharing_the_excess_step_by_step(spark):
+    rng = random.Random(9)
+    for n in (1, 2, 5, 9):
+        sizes = {f"s{k}": rng.choice([0, 1, 40, 900, 10_000]) for k in range(n)} | {None: 70}
+        weight = {s: (5, 2, 1)[k % 3] for k, s in enumerate(sizes)}
+        target, left = dict.fromkeys(sizes, 0.0), 1.5 * sum(sizes.values())
+        while left > 1e-9:
+            below = [s for s in sizes if target[s] < 2 * sizes[s]]
+            shares = {s: left * weight[s] / sum(weight[x] for x in below) for s in below}
+            left = 0.0
+            for s, more in shares.items():
+                left += max(target[s] + more - 2 * sizes[s], 0.0)
+                target[s] = min(target[s] + more, 2.0 * sizes[s])
+        rows = spark.createDataFrame([(str(s), s, size) for s, size in sizes.items()], "key string, source string, source_size long")
+        got = {r.source: r.target for r in mixing.source_targets(rows, [5, 2, 1], 1.5, 2.0).collect()}
+        assert got == pytest.approx(target)
+
+
 def test_equal_rows_are_drawn_one_by_one(spark):
     rows = [(1, "w " * 50, "a")] * 100 + [(k, "w " * 50, "b") for k in range(2, 102)] + [(2, None, None)] * 3
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
