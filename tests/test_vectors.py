@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +94,40 @@ def test_factored_svd_matches_numpy(spark, monkeypatch, word_limit):
     assert got[7].tolist() == [0.0] * k
 
 
+@pytest.mark.parametrize("limits", [(250_000, 4_000_000), (40, 30)])
+def test_factored_tfidf_matches_that_of_the_product(spark, monkeypatch, limits):
+    monkeypatch.setattr(TV, "FACTOR_BLOCK_ENTRIES", limits[0])
+    monkeypatch.setattr(TV, "PRODUCTS_AT_ONCE", limits[1])
+    rng = np.random.default_rng(4)
+    doc_words = spark.createDataFrame(
+        [(None if d == 3 else f"d{d}", f"w{w}", int(rng.integers(1, 4))) for d in range(30) for w in range(12) if rng.random() < 0.3],
+        "doc string, word string, n long",
+    )
+    word_terms = spark.createDataFrame(
+        [(f"w{w}", f"t{t}", int(rng.integers(1, 3))) for w in range(12) for t in range(20) if rng.random() < 0.2], "word string, term string, m long"
+    )
+    a, b = TV.factored_tfidf(doc_words, word_terms, "doc", 30, min_df=3, max_df_fraction=0.5)
+    got = {(r.doc, r.term): r.weight for r in a.join(b, "word").groupBy("doc", "term").agg(F.sum(F.col("a") * F.col("b")).alias("weight")).collect()}
+    counts = doc_words.where("doc IS NOT NULL").join(word_terms, "word").groupBy("doc", "term").agg(F.sum(F.col("n") * F.col("m")).alias("tf"))
+    unnamed = doc_words.where("doc IS NULL").join(word_terms, "word").groupBy("term").agg(F.sum(F.col("n") * F.col("m")).alias("tf"))
+    every = counts.unionByName(unnamed.select(F.lit("none").alias("doc"), "term", "tf"))
+    want = {(None if r.doc == "none" else r.doc, r.term): r.weight for r in TV.tfidf(every, "doc", 30, 3, 0.5).collect()}
+    assert want and got == {k: pytest.approx(v) for k, v in want.items()}
+
+
+def test_text_projection_writes_words_and_not_their_terms(spark):
+    """The customers have 20,000 words in all, but millions of terms; what is written grows with the words."""
+    from kiln.plans.behaviour_models import text_svd
+    from kiln.session import checkpoint_root
+
+    page = F.concat(F.sha1((F.col("id") % 67).cast("string")), F.sha1((F.col("id") % 67 + 100).cast("string")))
+    views = spark.range(20_000).select((F.col("id") % 400).cast("string").alias("cust_wid"), page.alias("page_id"), F.lit("2024-01-01 12:00").alias("acs_tm"))
+    written = lambda: sum(f.stat().st_size for f in Path(checkpoint_root(spark)).rglob("part-*"))
+    before = written()
+    assert text_svd(views, 4).count() == 400
+    assert written() - before < 8_000_000
+
+
 def _cluster_sentences(spark, n=400, seed=5):
     """Sentences drawn from two page groups that never share a sentence."""
     rng = np.random.default_rng(seed)
