@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from kiln.operators import windows
 from kiln.plans import behaviour as B
 from kiln.plans import behaviour_sql as S
+from kiln.plans.behaviour_models import sequence_vectors
 from tests.oracle import assert_same, duck_connection
 
 CASES = [
@@ -89,3 +94,35 @@ def test_page_view_ingest_counts_add_up(spark, mid_dir):
     quarantine = spark.read.parquet(output_dir(spark, f"page_views/{dataset_tag(mid_dir)}") + "/quarantine")
     assert table.count() + quarantine.count() == B.read_table(spark, mid_dir, "page_views").count()
     assert quarantine.where("reason is null").count() == 0
+
+
+def _events(spark):
+    """Made-up views and payments of five customers, some without a page, code or valid time."""
+    text = lambda n, k, name: F.when(F.col("id") % k != 0, F.concat(F.lit(name), F.col("id") * 7 % n))
+    time = F.date_format(F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * F.col("id") * 1_200), "yyyy-MM-dd HH:mm")
+    return spark.range(60).select(
+        F.concat(F.lit("c"), F.floor(F.sqrt("id") / 2)).alias("cust_wid"), text(5, 11, "p").alias("page_id"), text(4, 9, "t").alias("trx_cd"),
+        (F.col("id") * 3.5 - 40).alias("trx_amt"), F.when(F.col("id") % 13 != 0, time).alias("acs_tm"), F.when(F.col("id") % 13 != 0, time).alias("trx_tm"),
+    )
+
+
+@pytest.mark.parametrize("features", [B.view_features, B.payment_features, lambda _, views: sequence_vectors(views, dim=3)])
+def test_customers_spread_over_tasks_have_the_same_features(spark, monkeypatch, features):
+    events = _events(spark)
+    customers = events.select("cust_wid").distinct()
+    want = {r.cust_wid: r for r in features(customers, events).collect()}
+    monkeypatch.setattr(windows, "MOST_ROWS_OF_KEY", 10)
+    got = features(customers, events).collect()
+    assert len(got) == len(want) == 4
+    for r in got:
+        for a, b in zip(r, want[r.cust_wid]):
+            assert a == (b if b is None or isinstance(b, str) else pytest.approx(b, nan_ok=True))
+
+
+def test_views_are_shuffled_once(spark):
+    """All statistics of views read the same shuffled rows; the customers are shuffled to meet them."""
+    events = _events(spark)
+    features = B.view_features(spark.createDataFrame([Row(cust_wid="c1")]), events)
+    features.collect()
+    plan = features._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= 2
