@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.operators.windows import prefix_sums
+from kiln.operators.windows import prefix_sums, split_by_size
+
+# Keys with more rows than this are profiled by several tasks.
+MOST_ROWS_AT_ONCE = 100_000
 
 
 def unpivot_numeric(df: DataFrame, keys: list[str], columns: list[str], name: str = "column_name", value: str = "value") -> DataFrame:
@@ -29,24 +32,21 @@ def value_ranks(long: DataFrame, groups: list[str], value: str = "value") -> Dat
     return placed.join(sizes, groups).where(middle).groupBy(*groups).agg(F.avg(value).alias("median_value"), F.first("n_distinct").alias("n_distinct"))
 
 
-def profile_columns(long: DataFrame, groups: list[str], value: str = "value") -> DataFrame:
+def profile_columns(long: DataFrame, groups: list[str], value: str = "value", rows: DataFrame | None = None) -> DataFrame:
     """Mean, sample std, exact median, distinct count, min and max of ``value`` per group.
 
     ``long`` holds one row per (group, value), nulls included, so every group appears even
-    when all its values are null (then every statistic is null except n_distinct = 0).
+    when all its values are null (then every statistic is null except n_distinct = 0). ``rows`` are the rows that the values
+    come from, with the first group column, and are counted to find its very frequent keys; by default those of ``long``.
+    All other keys are shuffled once and profiled where they are.
     """
-    v = F.col(value)
-    basic = long.groupBy(*groups).agg(
-        F.avg(v).alias("mean_value"),
-        F.stddev_samp(v).alias("std_value"),
-        F.min(v).alias("min_value"),
-        F.max(v).alias("max_value"),
-    )
-    return (
-        basic.join(value_ranks(long, groups, value), groups, "left")
-        .select(
-            *groups, "mean_value", "std_value", "median_value",
-            F.coalesce("n_distinct", F.lit(0).cast("bigint")).alias("n_distinct"),
-            "min_value", "max_value",
-        )
-    )
+    v, key = F.col(value), groups[0]
+    basic = [F.avg(v).alias("mean_value"), F.stddev_samp(v).alias("std_value"), F.min(v).alias("min_value"), F.max(v).alias("max_value")]
+    columns = [*groups, "mean_value", "std_value", "median_value", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"), "min_value", "max_value"]
+    few, many = split_by_size(long, key, MOST_ROWS_AT_ONCE, rows)
+    # adding 0 makes one value of 0 and -0
+    ranks = [F.percentile(v, 0.5).alias("median_value"), F.size(F.collect_set(v + F.lit(0.0))).alias("n_distinct")]
+    found = few.repartition(key).groupBy(*groups).agg(*basic, *ranks).select(*columns)
+    if many is None:
+        return found
+    return found.unionByName(many.groupBy(*groups).agg(*basic).join(value_ranks(many, groups, value), groups, "left").select(*columns))

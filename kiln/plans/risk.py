@@ -82,7 +82,7 @@ def category_counts(events: DataFrame, key: str, col: str) -> DataFrame:
 
 def column_profile(ledger: DataFrame, columns: list[str]) -> DataFrame:
     long = unpivot_numeric(ledger.select("account_id", *columns), ["account_id"], columns)
-    return profile_columns(long, ["account_id", "column_name"])
+    return profile_columns(long, ["account_id", "column_name"], rows=ledger)
 
 
 def code_values(ledger: DataFrame, coded: list[str]) -> DataFrame:
@@ -100,7 +100,7 @@ def code_profile(ledger: DataFrame) -> DataFrame:
     d = F.col("txn_date")
     parts = {"txn_hour": h, "txn_minute": m, "txn_second": s, "txn_month": F.month(d), "txn_day": F.dayofmonth(d), "txn_weekday": times.weekday_monday0(d)}
     by_part = unpivot_numeric(ledger.select("account_id", *[p.alias(c) for c, p in parts.items()]), ["account_id"], list(parts))
-    return profile_columns(by_code.unionByName(by_part), ["account_id", "column_name"])
+    return profile_columns(by_code.unionByName(by_part), ["account_id", "column_name"], rows=ledger)
 
 
 def flagged_exposure(accounts: DataFrame, ledger: DataFrame, flags: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from kiln.operators import profile
 from kiln.operators.encoders import downcast_report, sorted_codes
 from kiln.plans import risk as R
 from kiln.plans import risk_sql as S
@@ -99,3 +101,16 @@ def test_compact_ledger_keeps_every_value(spark):
     assert dict(table.dtypes) == {"txn_id": "string", "direction": "tinyint", "counterparty_name_len": "smallint", "channel_A": "tinyint", "channel_B": "tinyint"}
     assert sorted(map(tuple, table.collect()), key=str) == [("t1", 1, 300, 1, 0), ("t2", 0, 5, 0, 0), ("t3", 0, None, 0, 1)]
     assert {r.column_name: r.bytes_saved for r in report.collect()} == {"direction": 9, "counterparty_name_len": 4, "channel": -4}
+
+
+def test_keys_spread_over_tasks_have_the_same_profile(spark, monkeypatch):
+    """Groups of even and odd size, with nulls, repeats and both zeros; one group has nulls alone."""
+    zero = F.when(F.col("id") % 6 == 0, F.lit(-0.0)).when(F.col("id") % 6 == 3, F.lit(0.0))
+    value = F.when((F.col("id") % 5 != 0) & (F.col("id") < 70), F.coalesce(zero, F.col("id") * 17 % 23 / 2))
+    long = spark.range(75).select(F.floor(F.sqrt("id")).alias("k"), F.lit("x").alias("c"), value.alias("value")).where("k < 8 OR value IS NULL")
+    read = lambda: sorted(tuple(r) for r in profile.profile_columns(long, ["k", "c"]).select("k", "n_distinct", "median_value", "min_value", "max_value").collect())
+    want = read()
+    plan = profile.profile_columns(long, ["k", "c"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    monkeypatch.setattr(profile, "MOST_ROWS_AT_ONCE", 4)
+    assert read() == want
