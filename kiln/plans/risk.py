@@ -206,7 +206,7 @@ def risk_feature_table(accounts: DataFrame, ledger: DataFrame, flags: DataFrame)
     long_codes = code_values(ledger, MANY_VALUED_COLUMNS).withColumn("column_name", F.concat("column_name", F.lit("_code")))
     long = unpivot_numeric(enriched.select("account_id", *profiled), ["account_id"], profiled).unionByName(long_codes)
     profiled = profiled + [f"{c}_code" for c in MANY_VALUED_COLUMNS]
-    prof = profile_columns(long, ["account_id", "column_name"])
+    prof = profile_columns(long, ["account_id", "column_name"], rows=ledger)
     stats = ["mean_value", "std_value", "median_value", "n_distinct", "min_value", "max_value"]
     wide_prof = prof.groupBy("account_id").pivot("column_name", profiled).agg(*[F.first(x).alias(x.split("_")[0]) for x in stats])
     by_channel = F.array_sort(F.collect_list(F.struct("channel", "n_txn")))
