@@ -46,7 +46,12 @@ def profile_columns(long: DataFrame, groups: list[str], value: str = "value", ro
     few, many = split_by_size(long, key, MOST_ROWS_AT_ONCE, rows)
     # adding 0 makes one value of 0 and -0
     ranks = [F.percentile(v, 0.5).alias("median_value"), F.size(F.collect_set(v + F.lit(0.0))).alias("n_distinct")]
-    found = few.repartition(key).groupBy(*groups).agg(*basic, *ranks).select(*columns)
+    # means are added up in the order of the rows, which collecting sets would change; both parts read the same shuffled rows
+    few, found = few.repartition(key), None
+    for part in (basic, ranks):
+        part = few.groupBy(*groups).agg(*part)
+        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
+    found = found.groupBy(*groups).agg(*[F.max(c).alias(c) for c in found.columns if c not in groups]).select(*columns)
     if many is None:
         return found
     return found.unionByName(many.groupBy(*groups).agg(*basic).join(value_ranks(many, groups, value), groups, "left").select(*columns))
