@@ -45,6 +45,20 @@ def test_svd_of_more_than_a_million_terms(spark):
     assert [got[d] for d in range(3)] == [pytest.approx(v, abs=1e-6) for v in ([0, 0], [0, 2], [3, 0])]
 
 
+def test_only_shared_terms_leave_their_documents(spark, monkeypatch):
+    """Products with X X^T are exact, though sums of the terms that a single document has are never sent between blocks."""
+    monkeypatch.setattr(block_svd, "BLOCK_ENTRIES", 60)
+    rng = np.random.default_rng(6)
+    shared = (rng.random((20, 5)) < 0.5) * rng.random((20, 5))
+    shared[3], own = 0, rng.random((20, 8))
+    entries = [(i, j, float(shared[i, j])) for i in range(20) for j in range(5) if shared[i, j]] + [(i, None, float(v)) for i in range(20) for v in own[i]]
+    x = block_svd.SparseMatrix(spark.createDataFrame(entries, "row long, col long, value double"), 5)
+    start = x.noise(2, 1)
+    assert x.parts > 1 and sum(len(place) for _, sent in x.routes.collect() for _, place in sent) <= 5 * x.parts
+    y, got = (np.array([v for _, v in sorted(x.by_number(v).collect())]) for v in (start, x.outer_times(start)))
+    assert np.allclose(got, shared @ shared.T @ y + (own**2).sum(axis=1)[:, None] * y)
+
+
 def test_tfidf_weights_and_bounds(spark):
     counts = spark.createDataFrame(
         [("a", "x", 2.0), ("a", "y", 1.0), ("b", "x", 1.0), ("c", "z", 1.0)], "doc string, term string, tf double"
