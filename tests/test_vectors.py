@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import numpy as np
@@ -177,6 +178,39 @@ def test_context_counts(spark):
     assert got == {("a", "a"): 4.0, ("a", "c"): 1.0, ("c", "a"): 1.0, ("c", "c"): 2.0}
 
 
+def test_context_counts_in_parts(spark, monkeypatch):
+    """Counts are the same however few pairs are counted at once, with missing words and lists and across batches."""
+    lists = [(["b", "a", None, "b", "c", "a"],), (None,), (["é", "z", "a"],), (["a"] * 5,), ([],)] * 3
+    expected = {}
+    for (words,) in lists:
+        for i, a in enumerate(words or []):
+            if a is not None:
+                expected[a, a] = expected.get((a, a), 0) + 1
+            for b in (words[i + 1: i + 4] if a is not None else []):
+                for pair in [(a, b), (b, a)] if b is not None else []:
+                    expected[pair] = expected.get(pair, 0) + 1
+    for at_once in (3, 10, 1_000):
+        monkeypatch.setattr(TV, "PAIRS_AT_ONCE", at_once)
+        got = TV.context_counts(spark.createDataFrame(lists, "s array<string>"), "s", window=3, min_count=1).collect()
+        assert {(r.word, r.context): r.n for r in got} == expected
+
+
+def test_blocks_grow_before_they_get_more():
+    assert [block_svd.n_blocks(n) for n in (0, 1, 250_001, 3_000_000, 12_000_000, 30_000_000)] == [1, 1, 2, 12, 12, 30]
+
+
+def test_bigrams_read_their_text_once(spark):
+    """An expression inside a lambda runs again for every word, which takes time with the square of a text's length."""
+    from kiln.functions import text
+
+    made_up = spark.range(1).select(F.repeat(F.lit("ab cd "), 20_000).alias("t"))
+    began = time.monotonic()
+    assert made_up.select(F.size(text.with_bigrams(text.word_runs("t"))).alias("n")).first().n == 79_999
+    assert time.monotonic() - began < 60
+    short = spark.createDataFrame([("ab cd ef",), ("ab",), ("",), (None,)], "t string")
+    assert [r.x for r in short.select(text.with_bigrams(text.word_runs("t")).alias("x")).collect()] == [["ab", "cd", "ef", "ab cd", "cd ef"], ["ab"], [], None]
+
+
 def test_saved_directions_place_documents_as_the_projection_does(spark):
     _, w = _matrix(spark)
     directions = TV.singular_directions(w, "doc", 3)
